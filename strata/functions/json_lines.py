@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +46,26 @@ def parse(text: Column, keys: Iterable[str]) -> tuple[Column, Column]:
         & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
     )
     valid = F.coalesce(valid, F.lit(False))
-    return valid, wrapped.getItem(0)
+    return valid, F.try_element_at(wrapped, F.lit(1))
+
+
+def valid_objects(lines: DataFrame, keys: Iterable[str], line: str = "line") -> DataFrame:
+    """Keep only the valid lines, adding their parsed struct `obj` (every key as text).
+
+    The parse is computed once in a projection and the validity test picks its result for an
+    `explode`, which yields the single object of a valid line and nothing for any other. A
+    filter would be pushed below the projection and parse every line a second time.
+    """
+    t = trimmed(F.col(line))
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), text_schema(keys))
+    staged = lines.select("*", t.alias("_text"), wrapped.alias("_parsed"))
+    text, parsed = F.col("_text"), F.col("_parsed")
+    valid = (
+        text.startswith("{")
+        & (F.size(parsed) == 1)
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
+    )
+    return staged.select(*lines.columns, F.explode(F.when(valid, parsed)).alias("obj"))
 
 
 def int_field(text: Column) -> Column:

@@ -24,6 +24,7 @@ from strata.functions import (
     reg_source_name,
     trimmed,
 )
+from strata.functions.json_lines import valid_objects
 
 # Conversions a column can use. "text" keeps the JSON value as text.
 INT, TEXT, NAME, PHONE, PASSWORD, CHANNEL = "int", "text", "name", "phone", "password", "channel"
@@ -165,10 +166,8 @@ def _convert(c: FieldSpec, value: Column) -> Column:
 
 
 def parsed_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
-    """Raw lines with `valid` and the parsed struct `obj` (NULL fields for invalid lines)."""
-    t = trimmed(F.col("line"))
-    valid, obj = parse(t, spec.keys)
-    return lines.select("*", valid.alias("valid"), obj.alias("obj"))
+    """The valid raw lines with their parsed struct `obj`."""
+    return valid_objects(lines, spec.keys)
 
 
 def cleansed_from_parsed(parsed: DataFrame, spec: LogSpec, redact=()) -> DataFrame:
@@ -182,7 +181,7 @@ def cleansed_from_parsed(parsed: DataFrame, spec: LogSpec, redact=()) -> DataFra
     if spec.is_fact:
         out.append(F.col("log_day").alias("time"))
     out.append(F.col("obj").getField(spec.website_key).alias("website"))
-    return parsed.where(F.col("valid")).select(*out)
+    return parsed.select(*out)
 
 
 def cleanse(lines: DataFrame, spec: LogSpec, redact=()) -> DataFrame:

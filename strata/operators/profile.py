@@ -73,7 +73,7 @@ def dimension(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a side for broadcast only when its row count is proven under `limit`; otherwise
     leave the join strategy to the planner (a shuffled join)."""
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
 def ads_dimension(ads: DataFrame) -> DataFrame:
