@@ -120,9 +120,7 @@ def member_tier_pairs(payments: DataFrame) -> DataFrame:
 def payer_summary(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per payer: lifetime total, the VIP bounds over tier-matched payments, and the greatest
     vip_id over all payments (matched or not) with that tier's attributes."""
-    tier = tiers_dimension(tiers)
-    tier_cols = [c for c in tier.columns if c not in ("vip_id", "website")]
-    t = bounded_broadcast(tier.withColumn("_matched", F.lit(True)))
+    t = bounded_broadcast(tiers_dimension(tiers).withColumn("_matched", F.lit(True)))
     pairs = member_tier_pairs(payments).join(t, ["vip_id", "website"], "left")
     m = F.col("_matched").isNotNull()
 
@@ -142,7 +140,6 @@ def payer_summary(payments: DataFrame, tiers: DataFrame) -> DataFrame:
         F.max("vip_id").alias("any_vip_id"),
         F.max(m).alias("has_match"),
     )
-    del tier_cols
     return summary.select(
         *MEMBER_KEY, "payments", "paymoney",
         F.col("_top.vip_id").alias("vip_id"),

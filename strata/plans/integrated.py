@@ -92,9 +92,9 @@ LATEST_REGISTRATIONS_SQL = (
     "SELECT uid, appkey, appregurl, bdp_uuid, createtime AS reg_createtime, domain, isranreg, regsource, "
     f"regsourcename, websiteid AS siteid, website FROM ({_greatest('registrations', _rest('registrations'))})"
 )
-_ADS = _greatest("ads", ["adname"], ("adid", "website"))
-_SITES = _greatest("sites", _rest("sites", first=(), key=("siteid", "website")), ("siteid", "website"))
-_TIERS = _greatest("tiers", _rest("tiers", first=(), key=("vip_id", "website")), ("vip_id", "website"))
+ADS_DIMENSION_SQL = _greatest("ads", ["adname"], ("adid", "website"))
+SITES_DIMENSION_SQL = _greatest("sites", _rest("sites", first=(), key=("siteid", "website")), ("siteid", "website"))
+TIERS_DIMENSION_SQL = _greatest("tiers", _rest("tiers", first=(), key=("vip_id", "website")), ("vip_id", "website"))
 
 LATEST_MEMBER_PROFILE_SQL = f"{sql.with_cleansed('members')} {LATEST_MEMBERS_SQL}"
 LATEST_REGISTRATION_SQL = f"{sql.with_cleansed('registrations')} {LATEST_REGISTRATIONS_SQL}"
@@ -110,7 +110,7 @@ FROM payments p JOIN tier t ON p.vip_id = t.vip_id AND p.website = t.website
 GROUP BY p.uid, p.website"""
 
 MEMBER_VIP_BOUNDS_SQL = f"""{sql.with_cleansed('payments', 'tiers')},
-tier AS ({_TIERS}), b AS ({_VIP_BOUNDS})
+tier AS ({TIERS_DIMENSION_SQL}), b AS ({_VIP_BOUNDS})
 SELECT b.uid, b.vip_id, b.vip_level, b.vip_start_time, b.vip_end_time, b.vip_last_modify_time,
   t.max_free AS vip_max_free, t.min_free AS vip_min_free, b.vip_next_level, t.operator AS vip_operator, b.website
 FROM b JOIN tier t ON b.vip_id = t.vip_id AND b.website = t.website"""
@@ -132,7 +132,7 @@ def _wide_sql(zero_filled: bool) -> str:
         )
     return f"""{sql.with_cleansed('members', 'registrations', 'payments', 'ads', 'sites', 'tiers')},
 lm AS ({LATEST_MEMBERS_SQL}), lr AS ({LATEST_REGISTRATIONS_SQL}),
-ad AS ({_ADS}), site AS ({_SITES}), tier AS ({_TIERS}), b AS ({_VIP_BOUNDS}),
+ad AS ({ADS_DIMENSION_SQL}), site AS ({SITES_DIMENSION_SQL}), tier AS ({TIERS_DIMENSION_SQL}), b AS ({_VIP_BOUNDS}),
 pay AS (SELECT uid, website, sum({sql.amount()})::DECIMAL(20,4) AS paymoney, max(vip_id) AS any_vip_id
         FROM payments GROUP BY uid, website)
 SELECT lm.uid, lm.ad_id, lm.fullname, lm.iconurl, lm.lastlogin, lm.mailaddr, lm.memberlevel, lm.password,
