@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from strata.operators.cleanse import SPEC_BY_TARGET
-from strata.operators.history import HISTORY_COLUMNS
 from strata.sources.tables import StagedTable, StepLog, read_partitioned, write_partitions
 
 _S, _I, _D, _L = T.StringType(), T.IntegerType(), T.DecimalType(20, 4), T.LongType()
@@ -57,6 +56,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._history = StagedTable(spark, f"{self.root}/integrated/history", HISTORY_SCHEMA)
 
     # cleansed layer
     def cleansed_path(self, target: str) -> str:
@@ -97,7 +97,7 @@ class Warehouse:
 
     @property
     def history(self) -> StagedTable:
-        return StagedTable(self.spark, f"{self.root}/integrated/history", HISTORY_SCHEMA)
+        return self._history
 
     # marts
     def mart_path(self, mart: str) -> str:
@@ -114,5 +114,3 @@ class Warehouse:
     def steps(self) -> StepLog:
         return StepLog(self.spark, f"{self.root}/_steps")
 
-
-HISTORY_COLUMN_NAMES = HISTORY_COLUMNS

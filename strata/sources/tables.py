@@ -99,6 +99,7 @@ class StagedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_cols = tuple(partition_cols)
+        self._known: tuple[int, str] | None = None  # (version, folder) last read or written
 
     @property
     def _log_path(self) -> str:
@@ -111,14 +112,23 @@ class StagedTable:
     def _log(self) -> DataFrame:
         return self.spark.read.schema(self._LOG_SCHEMA).json(self._log_path)
 
-    def current_folder(self) -> str | None:
+    def _current(self) -> tuple[int, str] | None:
+        if self._known is not None:
+            return self._known
         try:
             rows = self._log().orderBy(F.col("version").desc()).limit(1).collect()
         except Exception as err:  # the log does not exist before the first commit
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
-        return rows[0]["folder"] if rows else None
+        if rows:
+            self._known = (rows[0]["version"], rows[0]["folder"])
+        return self._known
+
+    def current_folder(self) -> str | None:
+        """Folder of the newest committed version (this object assumes it is the only writer)."""
+        current = self._current()
+        return current[1] if current else None
 
     def exists(self) -> bool:
         return self.current_folder() is not None
@@ -140,11 +150,12 @@ class StagedTable:
             .partitionBy(*parts)
             .parquet(folder)
         )
-        previous = self._log().agg(F.max("version")).first()[0] if self.exists() else None
-        version = (previous or 0) + 1
+        current = self._current()
+        version = (current[0] if current else 0) + 1
         self.spark.createDataFrame([(version, folder)], self._LOG_SCHEMA).coalesce(1).write.mode(
             "append"
         ).json(self._log_path)
+        self._known = (version, folder)
         return self.read()
 
 
