@@ -4,8 +4,8 @@ Every reduction is a `groupBy` whose partial aggregate runs before the shuffle,
 (the corporate account, or `uid` 0 collecting lines without a payer) is combined on the map
 side instead of piling into one task. Facts are reduced to one row per member before they are
 joined, so joins never fan out and a member's payments are never multiplied by its profile or
-sign-up copies. Dimensions are tiny snapshots; they are reduced to one row per key and
-broadcast only after their row count is checked.
+sign-up copies. Dimensions are small snapshots reduced to one row per key; whether they are
+broadcast is decided by the planner's size check (see `bounded_broadcast`).
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from strata.functions import TOTAL_TYPE, amount
 
 MEMBER_KEY = ("uid", "website")
 
-# Largest dimension (rows after reduction) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 WIDE_COLUMNS = (
     "uid", "ad_id", "fullname", "iconurl", "lastlogin", "mailaddr", "memberlevel", "password",
     "paymoney", "phone", "qq", "register", "regupdatetime", "unitname", "userip", "zipcode",
@@ -70,10 +67,15 @@ def dimension(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return greatest_row(df, key, [])
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a side for broadcast only when its row count is proven under `limit`; otherwise
-    leave the join strategy to the planner (a shuffled join)."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+def bounded_broadcast(df: DataFrame) -> DataFrame:
+    """A dimension side of a join, left to the planner's size check.
+
+    No broadcast is forced: the planner broadcasts the side when its estimated size is under
+    `spark.sql.autoBroadcastJoinThreshold`, and adaptive execution re-checks with the measured
+    size of the materialized side, falling back to a shuffled join above the threshold. A
+    snapshot that grows past the threshold therefore never fills executor memory.
+    """
+    return df
 
 
 def ads_dimension(ads: DataFrame) -> DataFrame:
@@ -182,8 +184,10 @@ def member_wide(
     profile = latest_members(members).drop("birthday", "email", "paymoney")
     reg = latest_registrations(registrations)
     pay = payer_summary(payments, tiers)
-    wide = profile.join(reg.where(F.col("website").isNotNull()), list(MEMBER_KEY), "left").join(
-        pay.where(F.col("website").isNotNull()), list(MEMBER_KEY), "left"
+    # Member-keyed sides grow with the data: join them by sort-merge on the (uid, website)
+    # partitioning their aggregates already have, never by broadcast.
+    wide = profile.join(reg.where(F.col("website").isNotNull()).hint("merge"), list(MEMBER_KEY), "left").join(
+        pay.where(F.col("website").isNotNull()).hint("merge"), list(MEMBER_KEY), "left"
     )
     wide = wide.join(bounded_broadcast(ads_dimension(ads)), ["ad_id", "website"], "left")
     site = bounded_broadcast(sites_dimension(sites).withColumnRenamed("siteid", "_site_id"))
