@@ -75,16 +75,30 @@ def merge_day(history: DataFrame, increment: DataFrame, day: str) -> DataFrame:
     the increment's deltas are added, and every total and end is recomputed. Merging a day
     twice, or days out of order, gives the same history as one pass over all days.
     """
-    start = day_text_to_date(day)
+    return merge_days(history, increment, [day])
+
+
+def merge_days(history: DataFrame, increments: DataFrame, days: list[str]) -> DataFrame:
+    """`merge_day` for several load days at once (their increments stacked)."""
+    starts = [day_text_to_date(d) for d in days]
     w = Window.partitionBy(*MEMBER).orderBy("start_time")
     stored = history.select(
         "uid", "website", "vip_level", "start_time",
         (F.col("paymoney") - F.coalesce(F.lag("paymoney").over(w), F.lit(0))).alias("delta"),
-    ).where(F.col("start_time") != F.lit(start))
-    new = increment.select("uid", "website", "vip_level", "start_time", F.col("paymoney").alias("delta"))
+    ).where(~F.col("start_time").isin(*starts))
+    new = increments.select("uid", "website", "vip_level", "start_time", F.col("paymoney").alias("delta"))
     return _close(stored.unionByName(new), "delta")
 
 
+def day_increments(payments: DataFrame, tiers: DataFrame, days: list[str]) -> DataFrame:
+    """The open versions of several load days, one per matched payer and day."""
+    d = matched_day_totals(payments.where(F.col("time").isin(*days)), tiers)
+    return d.select(
+        "uid", "paymoney", "vip_level", day_to_date(F.col("time")).alias("start_time"),
+        F.lit(OPEN_END).alias("end_time"), "website",
+    )
+
+
 def merge_day_compound(history: DataFrame, increment: DataFrame) -> DataFrame:
     """Merge one day the compounding way: add the increment as the newest version, end the
     previous newest at it, then set every member's newest total to the sum of all its

@@ -14,7 +14,6 @@ their jobs side by side, which matters when many small partitions are written.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from strata.operators.profile import member_wide
 from strata.plans.marts import publish_from_wide
 from strata.plans.sources import LAST_DAY, load_days
 from strata.plans.warehouse import Warehouse, top_payer_schema
+from strata.session import run_together
 from strata.sources.logs import read_log
 
 # Cleansed tables the wide table is built from.
@@ -33,13 +33,6 @@ WIDE_INPUTS = ("members", "registrations", "payments", "ads", "sites", "tiers")
 StepHook = Callable[[str, str], None]
 
 
-def _run_together(tasks: list[Callable[[], object]], threads: int = 4) -> list[object]:
-    """Run independent Spark actions concurrently; re-raise the first failure."""
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
-
-
 def _cleansed_tables(wh: Warehouse, names: Iterable[str] = WIDE_INPUTS) -> dict[str, DataFrame]:
     return {n: wh.read_cleansed(n) for n in names}
 
@@ -67,7 +60,7 @@ def cleanse_day(wh: Warehouse, log_dir: str, day: str) -> DataFrame:
             lines = lines.unionByName(p)
         wh.write_quarantine(invalid_lines(lines))
 
-    _run_together([load(s) for s in SPECS] + [quarantine])
+    run_together([load(s) for s in SPECS] + [quarantine])
     counts = []
     for spec in SPECS:
         t = wh.read_cleansed(spec.target)
@@ -102,7 +95,7 @@ def integrate_day(wh: Warehouse, day: str) -> DataFrame:
         increment = H.daily_increment(day_payments, t["tiers"], day)
         wh.history.replace(H.merge_day(wh.history.read(), increment, day))
 
-    _run_together([write_wide, merge_history], threads=2)
+    run_together([write_wide, merge_history], threads=2)
     return wh.history.read()
 
 
@@ -133,7 +126,7 @@ def bulk_load(wh: Warehouse, log_dir: str, days: list[str]) -> None:
             lines = lines.where(wanted)
         return lambda: wh.write_cleansed(spec.target, cleanse(lines, spec))
 
-    _run_together([load(s) for s in SPECS])
+    run_together([load(s) for s in SPECS])
     t = _cleansed_tables(wh)
 
     def write_wide():
@@ -142,7 +135,7 @@ def bulk_load(wh: Warehouse, log_dir: str, days: list[str]) -> None:
     def write_history():
         wh.history.replace(H.build_history(t["payments"], t["tiers"]))
 
-    _run_together([write_wide, write_history], threads=2)
+    run_together([write_wide, write_history], threads=2)
 
 
 def backfill(

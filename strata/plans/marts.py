@@ -14,6 +14,7 @@ from strata.operators import marts as M
 from strata.plans.integrated import on_wide
 from strata.plans.sources import scratch_warehouse, wide
 from strata.plans.warehouse import Warehouse, count_schema, top_payer_schema
+from strata.session import run_together
 
 
 def _count_mart(spark: SparkSession, log_dir: str, dimension: str) -> DataFrame:
@@ -87,12 +88,17 @@ def publish_from_wide(wh: Warehouse) -> DataFrame:
     try:
         report = M.count_report(source).persist()
         try:
-            for dim in M.COUNT_DIMENSIONS:
+            def write_count(dim: str):
                 counts = report.where(F.col("dimension") == F.lit(dim)).select(
                     F.col("value").alias(dim), "num", "website"
                 )
-                wh.write_mart(M.COUNT_MART[dim], counts)
-            wh.write_mart("topmemberpay", M.rank_payers(source))
+                return lambda: wh.write_mart(M.COUNT_MART[dim], counts)
+
+            report.count()  # fill the kept report once, before the writes share it
+            run_together(
+                [write_count(d) for d in M.COUNT_DIMENSIONS]
+                + [lambda: wh.write_mart("topmemberpay", M.rank_payers(source))]
+            )
         finally:
             report.unpersist()
     finally:

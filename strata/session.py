@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +38,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(tasks: list[Callable[[], object]], threads: int = 4) -> list[object]:
+    """Run independent Spark actions (such as writes of different tables) from a few driver
+    threads, so their jobs share the cluster; re-raises the first failure."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
