@@ -23,6 +23,14 @@ def trimmed(line: Column | str = "line") -> Column:
     return F.trim(c, F.lit(LINE_PADDING))
 
 
+def _closes_once(text: Column) -> Column:
+    """The wrapped parse stops at the first `]` closing the array, so text with a stray `]`
+    after its object would pass it; only text containing `]` needs the second, cheap scan."""
+    return F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    )
+
+
 def text_schema(keys: Iterable[str]) -> T.ArrayType:
     """Schema reading every listed key as text, wrapped in a one-element array (see `parse`)."""
     fields = [T.StructField(k, T.StringType(), True) for k in dict.fromkeys(keys)]
@@ -40,11 +48,7 @@ def parse(text: Column, keys: Iterable[str]) -> tuple[Column, Column]:
     form (12.50 gives 12.5).
     """
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), text_schema(keys))
-    valid = (
-        text.startswith("{")
-        & (F.size(wrapped) == 1)
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
-    )
+    valid = text.startswith("{") & (F.size(wrapped) == 1) & _closes_once(text)
     valid = F.coalesce(valid, F.lit(False))
     return valid, F.try_element_at(wrapped, F.lit(1))
 
@@ -60,11 +64,7 @@ def valid_objects(lines: DataFrame, keys: Iterable[str], line: str = "line") ->
     wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), text_schema(keys))
     staged = lines.select("*", t.alias("_text"), wrapped.alias("_parsed"))
     text, parsed = F.col("_text"), F.col("_parsed")
-    valid = (
-        text.startswith("{")
-        & (F.size(parsed) == 1)
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
-    )
+    valid = text.startswith("{") & (F.size(parsed) == 1) & _closes_once(text)
     return staged.select(*lines.columns, F.explode(F.when(valid, parsed)).alias("obj"))
 
 
