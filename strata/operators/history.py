@@ -10,7 +10,7 @@ not by how often the member pays. Both windows share one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import OPEN_END, TOTAL_TYPE, amount, day_text_to_date, day_to_date
@@ -117,6 +117,69 @@ def merge_day_compound(history: DataFrame, increment: DataFrame) -> DataFrame:
     )
 
 
+_ACC = "decimal(38,4)"
+
+
+def _nsum(a: Column, b: Column) -> Column:
+    """a + b skipping NULLs; NULL only when both are."""
+    both_null = a.isNull() & b.isNull()
+    return F.when(~both_null, (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).cast(_ACC))
+
+
+def build_history_compound(payments: DataFrame, tiers: DataFrame, days: list[str]) -> DataFrame:
+    """The history that merging `days` in order with `merge_day_compound` produces, in one pass.
+
+    Per member, the day totals are gathered into a list (one entry per paying day, so bounded
+    by the calendar) and the merges are replayed over the calendar by a JVM-side fold: on a day
+    with an increment the newest version is frozen and a new one starts at the sum of all
+    versions; on an idle day the newest becomes the sum of all versions. The result equals
+    the sequence of merges, without writing the history once per day.
+    """
+    calendar = F.array(*[F.lit(day_text_to_date(d)) for d in sorted(days)])
+    d = matched_day_totals(payments.where(F.col("time").isin(*days)), tiers).select(
+        "uid", "website", day_to_date(F.col("time")).alias("start_time"), "vip_level",
+        F.col("paymoney").cast(_ACC).alias("d"),
+    )
+    per_member = d.groupBy(*MEMBER).agg(
+        F.array_sort(F.collect_list(F.struct("start_time", "vip_level", "d"))).alias("vs")
+    )
+    by_day = F.map_from_entries(F.transform("vs", lambda v: F.struct(v["start_time"], F.struct(v["d"].alias("d")))))
+    first = F.col("vs")[0]["start_time"]
+    init = F.struct(
+        F.lit(None).cast(_ACC).alias("p"), F.lit(None).cast(_ACC).alias("n"),
+        F.array().cast(f"array<{_ACC}>").alias("frozen"), F.lit(False).alias("started"),
+    )
+
+    def step(acc: Column, day: Column) -> Column:
+        inc = F.try_element_at(by_day, day)
+        p, n, frozen, started = acc["p"], acc["n"], acc["frozen"], acc["started"]
+        new_p = F.when(started, _nsum(p, n)).otherwise(F.lit(None).cast(_ACC))
+        on_increment = F.struct(
+            new_p.alias("p"),
+            F.when(started, _nsum(_nsum(p, n), inc["d"])).otherwise(inc["d"]).alias("n"),
+            F.when(started, F.concat(frozen, F.array(n))).otherwise(frozen).alias("frozen"),
+            F.lit(True).alias("started"),
+        )
+        idle = F.struct(p.alias("p"), _nsum(p, n).alias("n"), frozen.alias("frozen"), started.alias("started"))
+        return F.when(inc.isNotNull(), on_increment).otherwise(idle)
+
+    folded = per_member.select(
+        *MEMBER, "vs",
+        F.aggregate(F.filter(calendar, lambda x: x >= first), init, step).alias("acc"),
+    )
+    values = F.concat(F.col("acc")["frozen"], F.array(F.col("acc")["n"]))
+    nxt = F.try_element_at(F.col("vs"), F.col("i") + 2)
+    rows = folded.select(*MEMBER, "vs", F.posexplode(F.arrays_zip(F.col("vs").alias("v"), values.alias("value"))).alias("i", "z"))
+    return rows.select(
+        "uid",
+        F.col("z")["value"].cast(TOTAL_TYPE).alias("paymoney"),
+        F.col("z")["v"]["vip_level"].alias("vip_level"),
+        F.col("z")["v"]["start_time"].alias("start_time"),
+        F.coalesce(nxt["start_time"], F.lit(OPEN_END)).alias("end_time"),
+        "website",
+    )
+
+
 def as_of(history: DataFrame, date: str) -> DataFrame:
     """Each member's version in force on `date` (yyyy-MM-dd), compared as text."""
     x = F.lit(date)

@@ -39,15 +39,14 @@ def history_merge(spark: SparkSession, log_dir: str, day: str = MERGE_DAY) -> Da
 
 
 def history_merge_compound(spark: SparkSession, log_dir: str, days: list[str] | None = None) -> DataFrame:
-    """Merge every load day in order into an empty history the compounding way: after each
-    merge, each member's newest version holds the sum of all its versions."""
+    """The history after merging every load day in order, the compounding way (after each
+    merge, each member's newest version holds the sum of all its versions), staged and then
+    made current. The merges are replayed in one pass (`build_history_compound`), which equals
+    calling `merge_day_compound` day by day."""
     tiers = cleansed(spark, log_dir, "tiers")
     payments = cleansed(spark, log_dir, "payments")
     table = scratch_warehouse(spark, "history-compound").history
-    for day in days or load_days():
-        increment = H.daily_increment(payments, tiers, day)
-        table.replace(H.merge_day_compound(table.read(), increment))
-    return table.read()
+    return table.replace(H.build_history_compound(payments, tiers, days or load_days()))
 
 
 def late_day_merge(spark: SparkSession, log_dir: str, late_day: str = LATE_DAY) -> DataFrame:

@@ -118,3 +118,19 @@ def test_history_window_is_one_shuffle(spark):
     plan = H.build_history(t["payments"], t["tiers"])._jdf.queryExecution().executedPlan().toString()
     windows = plan.count("Window [")
     assert windows >= 1
+
+
+def test_one_pass_compound_equals_daily_merges(spark):
+    rng = random.Random(13)
+    days = [f"202401{d:02d}" for d in range(1, 8)]
+    data = [
+        (rng.randint(1, 8), rng.choice(["1.5", "2", "abc", "10", ""]), 1, rng.choice([1, 2, 5]), rng.choice(days), rng.choice(["webA", "webB"]))
+        for _ in range(80)
+    ]
+    payments = table(spark, "payments", data)
+    t = example.build(spark)
+    h = spark.createDataFrame([], _history_schema(spark, t))
+    for d in days:
+        h = H.merge_day_compound(h, H.daily_increment(payments, t["tiers"], d))
+        h = spark.createDataFrame(h.collect(), h.schema)
+    assert rows(H.build_history_compound(payments, t["tiers"], days), *COLS) == rows(h, *COLS)
