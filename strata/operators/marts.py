@@ -73,6 +73,34 @@ def rank_payers(wide: DataFrame, k: int = TOP_K, columns=TOP_PAYER_COLUMNS) -> D
     ).select(*columns)
 
 
+def rank_within_groups(df: DataFrame, group: list[str], order: list[F.Column], rank_col: str = "rownum") -> DataFrame:
+    """Exact `row_number()` within groups, for groups of any size.
+
+    A plain window puts each group in one task, so a group holding a third of all rows would be
+    sorted by one task. Here the rows are range-partitioned on (group, order), which splits a
+    large group over many tasks; each task numbers its rows locally, the per-task counts of
+    each group (one row per task and group) are turned into offsets by a running sum, and each
+    row's rank is its offset plus its local number.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    ranged = df.repartitionByRange(parts, *keys).withColumn("_task", F.spark_partition_id())
+    local = Window.partitionBy("_task", *group).orderBy(*order)
+    ranged = ranged.withColumn("_local", F.row_number().over(local))
+    counts = ranged.groupBy("_task", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_task").alias("_o_task"), *[F.col(g).alias(f"_o_{g}") for g in group],
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    )
+    same = ranged["_task"] == offsets["_o_task"]
+    for g in group:
+        same = same & ranged[g].eqNullSafe(offsets[f"_o_{g}"])
+    joined = ranged.join(offsets, same, "inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col))
+
+
 def presentation_order(top: DataFrame) -> DataFrame:
     """Member level as text (NULL first), then rank, then website (NULL first)."""
     return top.orderBy(

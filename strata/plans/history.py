@@ -78,7 +78,7 @@ d AS (SELECT p.uid, p.website, p.time, sum({sql.amount('p.paymoney')})::DECIMAL(
       GROUP BY p.uid, p.website, p.time)"""
 
 
-_START = "substr(time, 1, 4) || '-' || substr(time, 5, 2) || '-' || substr(time, 7, 2)"
+START_DATE_SQL = _START = "substr(time, 1, 4) || '-' || substr(time, 5, 2) || '-' || substr(time, 7, 2)"
 _HISTORY_BODY = f"""
 SELECT uid,
   sum(coalesce(day_total, 0)) OVER (PARTITION BY uid, website ORDER BY time ROWS UNBOUNDED PRECEDING)::DECIMAL(20,4) AS paymoney,

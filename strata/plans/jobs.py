@@ -113,10 +113,8 @@ def daily_run(wh: Warehouse, log_dir: str, day: str) -> DataFrame:
     return wh.read_mart("topmemberpay", top_payer_schema())
 
 
-def bulk_load(wh: Warehouse, log_dir: str, days: list[str]) -> None:
-    """Load several days at once into an empty warehouse: every table in one write each and
-    the history in one pass. The tables equal those of loading the days one by one (the
-    merge is repeatable), at the cost of one run instead of one per day."""
+def cleanse_days(wh: Warehouse, log_dir: str, days: list[str]) -> None:
+    """Load several days of the raw logs into the cleansed layer, one write per table."""
     spark = wh.spark
     wanted = F.col("log_day").isin(*days)
 
@@ -127,6 +125,27 @@ def bulk_load(wh: Warehouse, log_dir: str, days: list[str]) -> None:
         return lambda: wh.write_cleansed(spec.target, cleanse(lines, spec))
 
     run_together([load(s) for s in SPECS])
+
+
+def partition_counts(wh: Warehouse) -> DataFrame:
+    """Rows per (target, time, website) partition of the cleansed layer (time NULL for the
+    dimension snapshots)."""
+    out = None
+    for spec in SPECS:
+        t = wh.read_cleansed(spec.target)
+        time = F.col("time") if spec.is_fact else F.lit(None).cast("string")
+        c = t.groupBy(time.alias("time"), "website").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(spec.target).alias("target"), "time", "website", "row_count"
+        )
+        out = c if out is None else out.unionByName(c)
+    return out
+
+
+def bulk_load(wh: Warehouse, log_dir: str, days: list[str]) -> None:
+    """Load several days at once into an empty warehouse: every table in one write each and
+    the history in one pass. The tables equal those of loading the days one by one (the
+    merge is repeatable), at the cost of one run instead of one per day."""
+    cleanse_days(wh, log_dir, days)
     t = _cleansed_tables(wh)
 
     def write_wide():

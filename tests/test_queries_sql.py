@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from strata.plans import cleansed, daily, history, integrated, marts, reports
+from strata.plans import cleansed, daily, history, integrated, marts, reports, steps
 
 PAIRS = {
     "clean_members": (cleansed.clean_members, cleansed.CLEAN_MEMBERS_SQL),
@@ -62,6 +62,36 @@ PAIRS = {
     "payer_activity": (reports.payer_activity, reports.PAYER_ACTIVITY_SQL),
     "longest_payment_streak": (reports.longest_payment_streak, reports.LONGEST_PAYMENT_STREAK_SQL),
     "approx_heavy_payers": (reports.approx_heavy_payers, reports.APPROX_HEAVY_PAYERS_SQL),
+    "scan_log_lines": (steps.scan_log_lines, steps.SCAN_LOG_LINES_SQL),
+    "filter_json_objects": (steps.filter_json_objects, steps.FILTER_JSON_OBJECTS_SQL),
+    "project_members": (steps.project_members, steps.PROJECT_MEMBERS_SQL),
+    "project_registrations": (steps.project_registrations, steps.PROJECT_REGISTRATIONS_SQL),
+    "project_ads": (steps.project_ads, steps.PROJECT_ADS_SQL),
+    "project_sites": (steps.project_sites, steps.PROJECT_SITES_SQL),
+    "project_vip_levels": (steps.project_vip_levels, steps.PROJECT_VIP_LEVELS_SQL),
+    "project_payments": (steps.project_payments, steps.PROJECT_PAYMENTS_SQL),
+    "project_mart_input": (steps.project_mart_input, steps.PROJECT_MART_INPUT_SQL),
+    "filter_load_day": (steps.filter_load_day, steps.FILTER_LOAD_DAY_SQL),
+    "join_registration": (steps.join_registration, steps.JOIN_REGISTRATION_SQL),
+    "join_ad": (steps.join_ad, steps.JOIN_AD_SQL),
+    "join_site": (steps.join_site, steps.JOIN_SITE_SQL),
+    "join_payments": (steps.join_payments, steps.JOIN_PAYMENTS_SQL),
+    "join_vip": (steps.join_vip, steps.JOIN_VIP_SQL),
+    "join_payment_vip_inner": (steps.join_payment_vip_inner, steps.JOIN_PAYMENT_VIP_INNER_SQL),
+    "rank_payers": (steps.rank_payers, steps.RANK_PAYERS_SQL),
+    "history_close_intervals": (steps.history_close_intervals, steps.HISTORY_CLOSE_INTERVALS_SQL),
+    "history_running_total": (steps.history_running_total, steps.HISTORY_RUNNING_TOTAL_SQL),
+    "union_increment_history": (steps.union_increment_history, steps.UNION_INCREMENT_HISTORY_SQL),
+    "json_string_field": (steps.json_string_field, steps.JSON_STRING_FIELD_SQL),
+    "json_int_field": (steps.json_int_field, steps.JSON_INT_FIELD_SQL),
+    "decode_reg_source": (steps.decode_reg_source, steps.DECODE_REG_SOURCE_SQL),
+    "mask_name": (steps.mask_name, steps.MASK_NAME_SQL),
+    "mask_phone": (steps.mask_phone, steps.MASK_PHONE_SQL),
+    "redact_password": (steps.redact_password, steps.REDACT_PASSWORD_SQL),
+    "stamp_load_day": (steps.stamp_load_day, steps.STAMP_LOAD_DAY_SQL),
+    "open_validity_interval": (steps.open_validity_interval, steps.OPEN_VALIDITY_INTERVAL_SQL),
+    "cast_money": (steps.cast_money, steps.CAST_MONEY_SQL),
+    "cleanse_all_days": (daily.cleanse_all_days, daily.CLEANSE_ALL_DAYS_SQL),
     "cleanse_day": (daily.cleanse_day, daily.CLEANSE_DAY_SQL),
     "integrate_day": (daily.integrate_day, daily.INTEGRATE_DAY_SQL),
     "daily_run": (daily.daily_run, daily.DAILY_RUN_SQL),
@@ -69,7 +99,7 @@ PAIRS = {
     "upsert_member_wide": (daily.upsert_member_wide, daily.UPSERT_MEMBER_WIDE_SQL),
 }
 # Jobs of several writes each; checked on one data set to keep the suite short.
-DAY_JOBS = {"cleanse_day", "integrate_day", "daily_run", "reload_day", "upsert_member_wide"}
+DAY_JOBS = {"cleanse_day", "cleanse_all_days", "integrate_day", "daily_run", "reload_day", "upsert_member_wide"}
 
 
 def _norm(v):
