@@ -214,10 +214,12 @@ def quality_report(logs: DataFrame) -> DataFrame:
     """Per (log, log_day): lines, valid, invalid, repeated, no_website, zero_uid, bad_uid.
 
     Equal texts are first collapsed with their multiplicity (a map-side combined aggregate),
-    so the second aggregate sees one row per distinct text and counts repeats exactly.
+    so the second aggregate sees one row per distinct text and counts repeats exactly. Texts
+    are compared by their SHA-256 digest, so the shuffle carries 32 bytes per distinct line
+    instead of the line itself (profile lines can run to many kilobytes).
     """
     uid_logs = F.col("log").isin(*[s.log for s in SPECS if any(c.name == "uid" for c in s.columns)])
-    f = flagged_lines(logs)
+    f = flagged_lines(logs).withColumn("text", F.unhex(F.sha2(F.col("text"), 256)))
     per_text = f.groupBy("log", "log_day", "valid", "text").agg(
         F.count(F.lit(1)).alias("n"),
         F.first("dn").alias("dn"),
