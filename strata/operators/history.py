@@ -79,15 +79,23 @@ def merge_day(history: DataFrame, increment: DataFrame, day: str) -> DataFrame:
 
 
 def merge_days(history: DataFrame, increments: DataFrame, days: list[str]) -> DataFrame:
-    """`merge_day` for several load days at once (their increments stacked)."""
+    """`merge_day` for several load days at once (their increments stacked).
+
+    Stored versions and increments are stacked first, so the whole merge needs one shuffle of
+    the history by member: in that partitioning a first window recovers each stored version's
+    delta from the previous stored total, the stored versions of the merged days are dropped,
+    and a second window (same partitioning, no further exchange) recomputes totals and ends.
+    """
     starts = [day_text_to_date(d) for d in days]
-    w = Window.partitionBy(*MEMBER).orderBy("start_time")
-    stored = history.select(
-        "uid", "website", "vip_level", "start_time",
-        (F.col("paymoney") - F.coalesce(F.lag("paymoney").over(w), F.lit(0))).alias("delta"),
-    ).where(~F.col("start_time").isin(*starts))
-    new = increments.select("uid", "website", "vip_level", "start_time", F.col("paymoney").alias("delta"))
-    return _close(stored.unionByName(new), "delta")
+    stored = history.select("uid", "website", "vip_level", "start_time", "paymoney", F.lit(True).alias("_stored"))
+    new = increments.select("uid", "website", "vip_level", "start_time", "paymoney", F.lit(False).alias("_stored"))
+    both = stored.unionByName(new)
+    before = Window.partitionBy(*MEMBER).orderBy("start_time", "_stored").rowsBetween(Window.unboundedPreceding, -1)
+    previous_total = F.last(F.when(F.col("_stored"), F.col("paymoney")), ignorenulls=True).over(before)
+    delta = F.when(F.col("_stored"), F.col("paymoney") - F.coalesce(previous_total, F.lit(0))).otherwise(F.col("paymoney"))
+    with_delta = both.select("uid", "website", "vip_level", "start_time", "_stored", delta.alias("delta"))
+    kept = with_delta.where(~(F.col("_stored") & F.col("start_time").isin(*starts)))
+    return _close(kept, "delta")
 
 
 def day_increments(payments: DataFrame, tiers: DataFrame, days: list[str]) -> DataFrame:
