@@ -234,9 +234,15 @@ def orphan_payments(members: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def conflicting_profiles(members: DataFrame) -> DataFrame:
-    """Members whose profile rows differ in any column but `time`, NULL equal to NULL."""
-    cols = [c for c in members.columns if c != "time"]
-    versions = members.groupBy(*cols).agg(F.min("time").alias("t0"), F.max("time").alias("t1"))
+    """Members whose profile rows differ in any column but `time`, NULL equal to NULL.
+
+    A row's content is compared by the SHA-256 digest of its JSON form with NULLs written
+    out, so the shuffle carries 32 bytes per distinct version instead of the whole row.
+    """
+    content = [c for c in members.columns if c not in ("uid", "website", "time")]
+    as_json = F.to_json(F.struct(*content), {"ignoreNullFields": "false"})
+    digest = F.unhex(F.sha2(as_json, 256)).alias("_digest")
+    versions = members.groupBy("uid", "website", digest).agg(F.min("time").alias("t0"), F.max("time").alias("t1"))
     return (
         versions.groupBy(*MEMBER_KEY)
         .agg(
