@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import OPEN_END, TOTAL_TYPE, amount, day_text_to_date, day_to_date
-from strata.operators.profile import bounded_broadcast, tiers_dimension
+from strata.operators.profile import dimension_side, tiers_dimension
 
 HISTORY_COLUMNS = ("uid", "paymoney", "vip_level", "start_time", "end_time", "website")
 MEMBER = ("uid", "website")
@@ -24,7 +24,7 @@ def matched_day_totals(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per (member, load day): the total of tier-matched payments (NULL if every amount is
     unreadable) and the greatest matched tier level. Each payment counts once because the
     tiers are first reduced to one row per key."""
-    tier = bounded_broadcast(tiers_dimension(tiers).select("vip_id", "website", "vip_level"))
+    tier = dimension_side(tiers_dimension(tiers).select("vip_id", "website", "vip_level"))
     matched = payments.select("uid", "website", "vip_id", "time", amount(F.col("paymoney")).alias("amount")).join(
         tier, ["vip_id", "website"], "inner"
     )

@@ -5,7 +5,7 @@ Every reduction is a `groupBy` whose partial aggregate runs before the shuffle,
 side instead of piling into one task. Facts are reduced to one row per member before they are
 joined, so joins never fan out and a member's payments are never multiplied by its profile or
 sign-up copies. Dimensions are small snapshots reduced to one row per key; whether they are
-broadcast is decided by the planner's size check (see `bounded_broadcast`).
+broadcast is decided by the planner's size check (see `dimension_side`).
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def dimension(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return greatest_row(df, key, [])
 
 
-def bounded_broadcast(df: DataFrame) -> DataFrame:
+def dimension_side(df: DataFrame) -> DataFrame:
     """A dimension side of a join, left to the planner's size check.
 
     No broadcast is forced: the planner broadcasts the side when its estimated size is under
@@ -122,7 +122,7 @@ def member_tier_pairs(payments: DataFrame) -> DataFrame:
 def payer_summary(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per payer: lifetime total, the VIP bounds over tier-matched payments, and the greatest
     vip_id over all payments (matched or not) with that tier's attributes."""
-    t = bounded_broadcast(tiers_dimension(tiers).withColumn("_matched", F.lit(True)))
+    t = dimension_side(tiers_dimension(tiers).withColumn("_matched", F.lit(True)))
     pairs = member_tier_pairs(payments).join(t, ["vip_id", "website"], "left")
     m = F.col("_matched").isNotNull()
 
@@ -189,8 +189,8 @@ def member_wide(
     wide = profile.join(reg.where(F.col("website").isNotNull()).hint("merge"), list(MEMBER_KEY), "left").join(
         pay.where(F.col("website").isNotNull()).hint("merge"), list(MEMBER_KEY), "left"
     )
-    wide = wide.join(bounded_broadcast(ads_dimension(ads)), ["ad_id", "website"], "left")
-    site = bounded_broadcast(sites_dimension(sites).withColumnRenamed("siteid", "_site_id"))
+    wide = wide.join(dimension_side(ads_dimension(ads)), ["ad_id", "website"], "left")
+    site = dimension_side(sites_dimension(sites).withColumnRenamed("siteid", "_site_id"))
     wide = wide.join(
         site, (wide["siteid"] == site["_site_id"]) & (wide["website"] == site["website"]), "left"
     ).drop(site["website"])
@@ -200,7 +200,7 @@ def member_wide(
             F.col("max_free").alias("_any_max_free"), F.col("min_free").alias("_any_min_free"),
             F.col("next_level").alias("_any_next_level"), F.col("operator").alias("_any_operator"),
         )
-        tier = bounded_broadcast(tier)
+        tier = dimension_side(tier)
         wide = wide.join(
             tier, (wide["any_vip_id"] == tier["_any_id"]) & (wide["website"] == tier["_tier_site"]), "left"
         )

@@ -3,7 +3,7 @@
 Distinct counts go through Spark's two-level distinct aggregation (partial aggregation on
 the group plus the distinct value), so a group holding a third of all rows is still
 combined across many tasks. Dimension lookups happen after aggregation, on the small
-aggregated side, and broadcast only a size-checked dimension.
+aggregated side; whether the dimension is broadcast is left to the planner's size check.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import TOTAL_TYPE, amount
-from strata.operators.profile import bounded_broadcast, dimension, latest_registrations, sites_dimension, tiers_dimension
+from strata.operators.profile import dimension_side, dimension, latest_registrations, sites_dimension, tiers_dimension
 
 
 def daily_revenue(payments: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def daily_revenue(payments: DataFrame) -> DataFrame:
 
 def tier_revenue(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per (website, level of the tier named on each payment; NULL when unmatched)."""
-    t = bounded_broadcast(tiers_dimension(tiers).select("vip_id", "website", "vip_level"))
+    t = dimension_side(tiers_dimension(tiers).select("vip_id", "website", "vip_level"))
     p = payments.select("uid", "website", "vip_id", amount(F.col("paymoney")).alias("amount"))
     return p.join(t, ["vip_id", "website"], "left").groupBy("website", "vip_level").agg(
         F.count(F.lit(1)).alias("payments"),
@@ -44,7 +44,7 @@ def site_revenue(payments: DataFrame, sites: DataFrame) -> DataFrame:
     agg = payments.select("website", "siteid", amount(F.col("paymoney")).alias("amount")).groupBy(
         "website", "siteid"
     ).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(TOTAL_TYPE).alias("paymoney"))
-    s = bounded_broadcast(sites_dimension(sites).select("siteid", "website", "sitename", "site_delete"))
+    s = dimension_side(sites_dimension(sites).select("siteid", "website", "sitename", "site_delete"))
     return agg.join(s, ["siteid", "website"], "left").select(
         "website", "siteid", "sitename", "site_delete", "payments", "paymoney"
     )
@@ -77,7 +77,7 @@ def unresolved_ids(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for ref, fact, col, dim, key in REFERENCES:
         counts = tables[fact].groupBy("website", F.col(col).alias("id")).agg(F.count(F.lit(1)).alias("row_count"))
-        keys = bounded_broadcast(tables[dim].select(F.col(key).alias("id"), "website").distinct())
+        keys = dimension_side(tables[dim].select(F.col(key).alias("id"), "website").distinct())
         parts.append(counts.join(keys, ["id", "website"], "left_anti").select(F.lit(ref).alias("reference"), "website", "id", "row_count"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -89,7 +89,7 @@ def bindings_per_account(bindings: DataFrame, accounts: DataFrame) -> DataFrame:
         F.countDistinct("uid").alias("members"),
         F.countDistinct("unionid").alias("unionids"),
     )
-    acc = bounded_broadcast(
+    acc = dimension_side(
         dimension(accounts, ["bind_source", "website"]).select(F.col("bind_source").alias("bindsource"), "website", "wx_name")
     )
     return agg.join(acc, ["bindsource", "website"], "left").select(

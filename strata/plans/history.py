@@ -69,7 +69,7 @@ def vip_level_changes(spark: SparkSession, log_dir: str) -> DataFrame:
     return H.level_changes(history(spark, log_dir))
 
 
-def _day_totals(where: str = "") -> str:
+def day_totals_sql(where: str = "") -> str:
     return f"""{sql.with_cleansed('payments', 'tiers')},
 tier AS ({TIERS_DIMENSION_SQL}),
 d AS (SELECT p.uid, p.website, p.time, sum({sql.amount('p.paymoney')})::DECIMAL(20,4) AS day_total,
@@ -78,19 +78,19 @@ d AS (SELECT p.uid, p.website, p.time, sum({sql.amount('p.paymoney')})::DECIMAL(
       GROUP BY p.uid, p.website, p.time)"""
 
 
-START_DATE_SQL = _START = "substr(time, 1, 4) || '-' || substr(time, 5, 2) || '-' || substr(time, 7, 2)"
-_HISTORY_BODY = f"""
+START_DATE_SQL = "substr(time, 1, 4) || '-' || substr(time, 5, 2) || '-' || substr(time, 7, 2)"
+HISTORY_BODY_SQL = f"""
 SELECT uid,
   sum(coalesce(day_total, 0)) OVER (PARTITION BY uid, website ORDER BY time ROWS UNBOUNDED PRECEDING)::DECIMAL(20,4) AS paymoney,
-  vip_level, {_START} AS start_time,
-  coalesce(lead({_START}) OVER (PARTITION BY uid, website ORDER BY time), '9999-12-31') AS end_time,
+  vip_level, {START_DATE_SQL} AS start_time,
+  coalesce(lead({START_DATE_SQL}) OVER (PARTITION BY uid, website ORDER BY time), '9999-12-31') AS end_time,
   website
 FROM d"""
 
-HISTORY_SQL = _day_totals() + _HISTORY_BODY
+HISTORY_SQL = day_totals_sql() + HISTORY_BODY_SQL
 DAILY_PAYMENT_INCREMENT_SQL = (
-    _day_totals(f"WHERE p.time = '{MERGE_DAY}'")
-    + f"\nSELECT uid, day_total AS paymoney, vip_level, {_START} AS start_time, '9999-12-31' AS end_time, website FROM d"
+    day_totals_sql(f"WHERE p.time = '{MERGE_DAY}'")
+    + f"\nSELECT uid, day_total AS paymoney, vip_level, {START_DATE_SQL} AS start_time, '9999-12-31' AS end_time, website FROM d"
 )
 HISTORY_AS_OF_SQL = (
     f"WITH h AS ({HISTORY_SQL}) SELECT uid, website, paymoney, vip_level, start_time FROM h "

@@ -16,7 +16,7 @@ from strata.operators import marts as M
 from strata.operators import profile as P
 from strata.operators.cleanse import SPEC_BY_LOG
 from strata.plans import expected_sql as sql
-from strata.plans.history import _HISTORY_BODY, _START, DAILY_PAYMENT_INCREMENT_SQL, MERGE_DAY, TIERS_DIMENSION_SQL, _day_totals
+from strata.plans.history import HISTORY_BODY_SQL, START_DATE_SQL, DAILY_PAYMENT_INCREMENT_SQL, MERGE_DAY, TIERS_DIMENSION_SQL, day_totals_sql
 from strata.plans.integrated import ADS_DIMENSION_SQL, LATEST_MEMBERS_SQL, LATEST_REGISTRATIONS_SQL, SITES_DIMENSION_SQL, on_wide
 from strata.plans.sources import cleansed, wide
 from strata.sources.logs import ALL_LOGS, read_log, read_logs
@@ -271,14 +271,14 @@ JSON_STRING_FIELD_SQL = (
     f"SELECT line_no, json_extract_string(t, '$.memberlevel') AS memberlevel FROM ({sql.valid_lines('member_log')})"
 )
 JSON_INT_FIELD_SQL = f"{_W('payments')} SELECT uid, siteid, vip_id, website FROM payments"
-HISTORY_CLOSE_INTERVALS_SQL = _day_totals() + f"""
-SELECT uid, website, vip_level, {_START} AS start_time,
-  coalesce(lead({_START}) OVER (PARTITION BY uid, website ORDER BY time), '9999-12-31') AS end_time FROM d"""
-HISTORY_RUNNING_TOTAL_SQL = _day_totals() + f"""
-SELECT uid, website, {_START} AS start_time,
+HISTORY_CLOSE_INTERVALS_SQL = day_totals_sql() + f"""
+SELECT uid, website, vip_level, {START_DATE_SQL} AS start_time,
+  coalesce(lead({START_DATE_SQL}) OVER (PARTITION BY uid, website ORDER BY time), '9999-12-31') AS end_time FROM d"""
+HISTORY_RUNNING_TOTAL_SQL = day_totals_sql() + f"""
+SELECT uid, website, {START_DATE_SQL} AS start_time,
   sum(coalesce(day_total, 0)) OVER (PARTITION BY uid, website ORDER BY time ROWS UNBOUNDED PRECEDING)::DECIMAL(20,4) AS paymoney
 FROM d"""
-_HISTORY_BEFORE_SQL = _day_totals(f"WHERE p.time < '{MERGE_DAY}'") + _HISTORY_BODY
+_HISTORY_BEFORE_SQL = day_totals_sql(f"WHERE p.time < '{MERGE_DAY}'") + HISTORY_BODY_SQL
 UNION_INCREMENT_HISTORY_SQL = (
     f"SELECT * FROM ({_HISTORY_BEFORE_SQL}) UNION ALL SELECT * FROM ({DAILY_PAYMENT_INCREMENT_SQL})"
 )

@@ -76,15 +76,6 @@ def read_partitioned(
     return spark.read.schema(full).parquet(path).select(*names)
 
 
-def website_filter(websites: Sequence[str | None]) -> F.Column:
-    """Predicate on the partition copy of `website`, so a scan touches only those folders."""
-    named = [w for w in websites if w is not None]
-    cond = F.col(WEBSITE_PART).isin(*named) if named else F.lit(False)
-    if any(w is None for w in websites):
-        cond = cond | F.col(WEBSITE_PART).isNull()
-    return cond
-
-
 class StagedTable:
     """A table replaced as a whole only from a complete staged copy.
 
