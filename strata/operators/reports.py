@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import TOTAL_TYPE, amount
-from strata.operators.profile import dimension_side, dimension, latest_registrations, sites_dimension, tiers_dimension
+from strata.operators.profile import dimension, dimension_side, latest_members, latest_registrations, sites_dimension, tiers_dimension
 
 
 def daily_revenue(payments: DataFrame) -> DataFrame:
@@ -132,3 +132,18 @@ def longest_streak(payments: DataFrame) -> DataFrame:
     return best.select(
         "uid", "website", F.date_format("b.start", "yyyyMMdd").alias("streak_start"), F.col("b.streak_days").alias("streak_days")
     )
+
+
+def lapsed_payers(payments: DataFrame, members: DataFrame, split_day: str) -> DataFrame:
+    """Payers with a payment filed before `split_day` and none on or after it, with their
+    current member level, last paying day and total before the split."""
+    p = payments.select("uid", "website", "time", amount(F.col("paymoney")).alias("amount"))
+    per_payer = p.groupBy("uid", "website").agg(
+        F.max("time").alias("last_payment_day"),
+        F.sum(F.when(F.col("time") < F.lit(split_day), F.col("amount"))).cast(TOTAL_TYPE).alias("total_before"),
+    )
+    lapsed = per_payer.where(F.col("last_payment_day") < F.lit(split_day))
+    level = latest_members(members).select("uid", "website", "memberlevel").where(F.col("website").isNotNull())
+    return lapsed.join(level, ["uid", "website"], "left").select(
+        "uid", "website", "memberlevel", "last_payment_day", "total_before"
+    )

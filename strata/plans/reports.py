@@ -11,6 +11,7 @@ from strata.operators import reports as R
 from strata.operators import sketches as S
 from strata.plans import expected_sql as sql
 from strata.plans.integrated import (
+    LATEST_MEMBERS_SQL,
     LATEST_REGISTRATIONS_SQL,
     SITES_DIMENSION_SQL,
     TIERS_DIMENSION_SQL,
@@ -109,6 +110,15 @@ def approx_heavy_payers(spark: SparkSession, log_dir: str) -> DataFrame:
     return S.heavy_payers(_c(spark, log_dir, "payments"))
 
 
+# Day splitting the load days into the halves compared by the lapsed-payer report.
+LAPSE_SPLIT_DAY = "20261111"
+
+
+def member_churn(spark: SparkSession, log_dir: str, split_day: str = LAPSE_SPLIT_DAY) -> DataFrame:
+    """Members who paid before the split day but not on or after it, with their level."""
+    return R.lapsed_payers(_c(spark, log_dir, "payments"), _c(spark, log_dir, "members"), split_day)
+
+
 def wechat_identity_groups(spark: SparkSession, log_dir: str) -> DataFrame:
     """Accounts of one person, grouped through shared WeChat union ids across websites."""
     return I.identity_groups(_c(spark, log_dir, "bindings"))
@@ -200,3 +210,11 @@ c AS (SELECT uid, website, count(*) AS c FROM payments GROUP BY uid, website),
 n AS (SELECT website, count(*) AS n FROM payments GROUP BY website)
 SELECT c.uid, c.website, c.c::BIGINT AS count_estimate FROM c JOIN n ON c.website IS NOT DISTINCT FROM n.website
 WHERE c.c >= 0.01 * n.n"""
+
+MEMBER_CHURN_SQL = f"""{sql.with_cleansed('payments', 'members')}, lm AS ({LATEST_MEMBERS_SQL}),
+p AS (SELECT uid, website, max(time) AS last_payment_day,
+             sum(CASE WHEN time < '{LAPSE_SPLIT_DAY}' THEN {_AMT} END)::DECIMAL(20,4) AS total_before
+      FROM payments GROUP BY uid, website)
+SELECT p.uid, p.website, lm.memberlevel, p.last_payment_day, p.total_before
+FROM p LEFT JOIN lm ON lm.uid = p.uid AND lm.website = p.website
+WHERE p.last_payment_day < '{LAPSE_SPLIT_DAY}'"""
