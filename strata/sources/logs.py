@@ -45,8 +45,12 @@ def spread(lines: DataFrame) -> DataFrame:
     a retried task sees the same rows). A log spread over many files or row groups, as at
     scale, already gives enough tasks and is left without the extra shuffle.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        tasks = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): keep the scan's split
+        return lines
+    if tasks >= cores:
         return lines
     return lines.repartition(cores, "line_no")
 
