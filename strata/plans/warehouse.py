@@ -67,7 +67,10 @@ class Warehouse:
         return ("time", "website") if SPEC_BY_TARGET[target].is_fact else ("website",)
 
     def write_cleansed(self, target: str, df: DataFrame, files_per_partition: int | None = None) -> None:
-        write_partitions(df, self.cleansed_path(target), self.cleansed_partitions(target), files_per_partition)
+        """Facts are rebalanced by partition before the write; dimension snapshots are small
+        and written as they are."""
+        balance = SPEC_BY_TARGET[target].is_fact
+        write_partitions(df, self.cleansed_path(target), self.cleansed_partitions(target), files_per_partition, balance)
 
     def read_cleansed(self, target: str) -> DataFrame:
         spec = SPEC_BY_TARGET[target]

@@ -34,6 +34,7 @@ def write_partitions(
     path: str,
     partition_cols: Sequence[str],
     files_per_partition: int | None = None,
+    balance: bool = True,
 ) -> None:
     """Replace exactly the partitions present in `df`, keeping all others.
 
@@ -42,13 +43,14 @@ def write_partitions(
     By default the rows are rebalanced on the partition columns, which lets adaptive
     execution split a hot partition and merge small ones into well-sized files. With
     `files_per_partition`, each partition is spread over at most that many writers (a
-    deterministic salt), which bounds the file count per partition.
+    deterministic salt), which bounds the file count per partition. `balance=False` writes
+    the rows where they are, for small inputs such as dimension snapshots.
     """
     df, parts = _with_parts(df, partition_cols)
     if files_per_partition:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
         df = df.repartition(*[F.col(c) for c in parts], salt)
-    elif parts:
+    elif parts and balance:
         df = df.hint("rebalance", *parts)
     (
         df.write.mode("overwrite")
