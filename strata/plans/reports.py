@@ -218,3 +218,16 @@ p AS (SELECT uid, website, max(time) AS last_payment_day,
 SELECT p.uid, p.website, lm.memberlevel, p.last_payment_day, p.total_before
 FROM p LEFT JOIN lm ON lm.uid = p.uid AND lm.website = p.website
 WHERE p.last_payment_day < '{LAPSE_SPLIT_DAY}'"""
+
+WECHAT_IDENTITY_GROUPS_SQL = f"""WITH RECURSIVE bindings AS ({sql.cleansed('bindings')}),
+e AS (SELECT DISTINCT uid, website, unionid FROM bindings WHERE unionid IS NOT NULL AND uid <> 0),
+adj AS (SELECT DISTINCT x.uid AS u1, x.website AS w1, y.uid AS u2, y.website AS w2
+        FROM e x JOIN e y ON x.unionid = y.unionid),
+reach(u, w, ru, rw) AS (
+  SELECT DISTINCT uid, website, uid, website FROM e
+  UNION
+  SELECT r.u, r.w, a.u2, a.w2 FROM reach r JOIN adj a ON a.u1 = r.ru AND a.w1 IS NOT DISTINCT FROM r.rw
+),
+g AS (SELECT u, w, ru, rw, row_number() OVER (PARTITION BY u, w ORDER BY ru, rw NULLS FIRST) AS rn,
+             count(*) OVER (PARTITION BY u, w) AS size FROM reach)
+SELECT u AS uid, w AS website, ru AS group_uid, rw AS group_website, size::BIGINT AS group_size FROM g WHERE rn = 1"""
