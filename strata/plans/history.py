@@ -101,3 +101,36 @@ l AS (SELECT *, lag(vip_level) OVER (PARTITION BY uid, website ORDER BY start_ti
              lag(start_time) OVER (PARTITION BY uid, website ORDER BY start_time) AS prev_start FROM h)
 SELECT uid, website, start_time AS change_day, from_level, vip_level AS to_level
 FROM l WHERE prev_start IS NOT NULL AND from_level IS DISTINCT FROM vip_level"""
+
+
+def _nsum(a: str, b: str) -> str:
+    return f"(CASE WHEN ({a}) IS NULL AND ({b}) IS NULL THEN NULL ELSE coalesce({a}, 0) + coalesce({b}, 0) END)::DECIMAL(38,4)"
+
+
+_CALENDAR = ", ".join(f"('{d}', {i})" for i, d in enumerate(load_days(), start=1))
+HISTORY_COMPOUND_SQL = day_totals_sql().replace("WITH ", "WITH RECURSIVE ", 1) + f""",
+cal(time, k) AS (VALUES {_CALENDAR}),
+dk AS (SELECT d.uid, d.website, d.time, d.vip_level, d.day_total::DECIMAL(38,4) AS amt, cal.k FROM d JOIN cal USING (time)),
+first AS (SELECT uid, website, min(k) AS k0 FROM dk GROUP BY uid, website),
+st(uid, website, k, p, n, frozen) AS (
+  SELECT f.uid, f.website, f.k0, NULL::DECIMAL(38,4), x.amt, []::DECIMAL(38,4)[]
+  FROM first f JOIN dk x ON x.uid IS NOT DISTINCT FROM f.uid AND x.website = f.website AND x.k = f.k0
+  UNION ALL
+  SELECT s.uid, s.website, s.k + 1,
+    CASE WHEN inc.k IS NOT NULL THEN {_nsum('s.p', 's.n')} ELSE s.p END,
+    CASE WHEN inc.k IS NOT NULL THEN {_nsum(_nsum('s.p', 's.n'), 'inc.amt')} ELSE {_nsum('s.p', 's.n')} END,
+    CASE WHEN inc.k IS NOT NULL THEN list_append(s.frozen, s.n) ELSE s.frozen END
+  FROM st s
+  LEFT JOIN dk inc ON inc.uid IS NOT DISTINCT FROM s.uid AND inc.website = s.website AND inc.k = s.k + 1
+  WHERE s.k < (SELECT max(k) FROM cal)
+),
+final AS (SELECT uid, website, list_append(frozen, n) AS vals FROM st WHERE k = (SELECT max(k) FROM cal)),
+versions AS (
+  SELECT uid, website, vip_level, {START_DATE_SQL} AS start_time,
+         row_number() OVER (PARTITION BY uid, website ORDER BY time) AS i,
+         lead({START_DATE_SQL}) OVER (PARTITION BY uid, website ORDER BY time) AS next_start
+  FROM dk
+)
+SELECT v.uid, f.vals[v.i]::DECIMAL(20,4) AS paymoney, v.vip_level, v.start_time,
+       coalesce(v.next_start, '9999-12-31') AS end_time, v.website
+FROM versions v JOIN final f ON f.uid IS NOT DISTINCT FROM v.uid AND f.website = v.website"""

@@ -42,6 +42,7 @@ PAIRS = {
     "daily_payment_increment": (history.daily_payment_increment, history.DAILY_PAYMENT_INCREMENT_SQL),
     "history_merge": (history.history_merge, history.HISTORY_SQL),
     "late_day_merge": (history.late_day_merge, history.HISTORY_SQL),
+    "history_merge_compound": (history.history_merge_compound, history.HISTORY_COMPOUND_SQL),
     "history_as_of": (history.history_as_of, history.HISTORY_AS_OF_SQL),
     "vip_level_changes": (history.vip_level_changes, history.VIP_LEVEL_CHANGES_SQL),
     "count_by_ad": (marts.count_by_ad, marts.COUNT_BY_AD_SQL),
