@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions import OPEN_END, amount, day_to_date
 from strata.functions.json_lines import valid_objects
@@ -20,6 +21,7 @@ from strata.plans.history import HISTORY_BODY_SQL, START_DATE_SQL, DAILY_PAYMENT
 from strata.plans.integrated import ADS_DIMENSION_SQL, LATEST_MEMBERS_SQL, LATEST_REGISTRATIONS_SQL, SITES_DIMENSION_SQL, on_wide
 from strata.plans.sources import cleansed, wide
 from strata.sources.logs import ALL_LOGS, read_log, read_logs
+from strata.sources.tables import conform
 
 
 def _c(spark: SparkSession, log_dir: str, target: str) -> DataFrame:
@@ -88,6 +90,23 @@ def filter_load_day(spark: SparkSession, log_dir: str, day: str = MERGE_DAY) ->
     return _c(spark, log_dir, "payments").where(F.col("time") == F.lit(day))
 
 
+# Record type the payments are bound to: wide ids, the exact amount and the load day.
+PAYMENT_RECORD = T.StructType(
+    [
+        T.StructField("uid", T.LongType()), T.StructField("website", T.StringType()),
+        T.StructField("paymoney", T.DecimalType(10, 4)), T.StructField("siteid", T.LongType()),
+        T.StructField("vip_id", T.LongType()), T.StructField("time", T.StringType()),
+        T.StructField("channel", T.StringType()),
+    ]
+)
+
+
+def conform_schema(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Cleansed payments bound by name to the payment record type, widening the ids and
+    reading the amount as a decimal; the record's `channel` is absent from payments (NULL)."""
+    return conform(_c(spark, log_dir, "payments"), PAYMENT_RECORD)
+
+
 def join_registration(spark: SparkSession, log_dir: str) -> DataFrame:
     """Each member's current profile with its current sign-up (NULLs when it has none)."""
     m = P.latest_members(_c(spark, log_dir, "members")).select("uid", "website", "memberlevel", "time")
@@ -282,3 +301,7 @@ _HISTORY_BEFORE_SQL = day_totals_sql(f"WHERE p.time < '{MERGE_DAY}'") + HISTORY_
 UNION_INCREMENT_HISTORY_SQL = (
     f"SELECT * FROM ({_HISTORY_BEFORE_SQL}) UNION ALL SELECT * FROM ({DAILY_PAYMENT_INCREMENT_SQL})"
 )
+CONFORM_SCHEMA_SQL = (
+    f"{_W('payments')} SELECT uid::BIGINT AS uid, website, {sql.amount()} AS paymoney, siteid::BIGINT AS siteid, "
+    "vip_id::BIGINT AS vip_id, time, NULL::VARCHAR AS channel FROM payments"
+)

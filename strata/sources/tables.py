@@ -78,6 +78,18 @@ def read_partitioned(
     return spark.read.schema(full).parquet(path).select(*names)
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Bind columns by name to `schema`: each field is cast to its declared type (an
+    unreadable value becomes NULL), a field the input lacks is NULL, other columns are dropped."""
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 class StagedTable:
     """A table replaced as a whole only from a complete staged copy.
 

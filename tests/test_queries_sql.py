@@ -75,6 +75,7 @@ PAIRS = {
     "project_payments": (steps.project_payments, steps.PROJECT_PAYMENTS_SQL),
     "project_mart_input": (steps.project_mart_input, steps.PROJECT_MART_INPUT_SQL),
     "filter_load_day": (steps.filter_load_day, steps.FILTER_LOAD_DAY_SQL),
+    "conform_schema": (steps.conform_schema, steps.CONFORM_SCHEMA_SQL),
     "join_registration": (steps.join_registration, steps.JOIN_REGISTRATION_SQL),
     "join_ad": (steps.join_ad, steps.JOIN_AD_SQL),
     "join_site": (steps.join_site, steps.JOIN_SITE_SQL),
