@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from strata.plans import cleansed, daily, history, integrated, marts, reports, steps
+from strata.plans import cleansed, daily, history, integrated, marts, models, reports, steps
 
 PAIRS = {
     "clean_members": (cleansed.clean_members, cleansed.CLEAN_MEMBERS_SQL),
@@ -64,6 +64,7 @@ PAIRS = {
     "longest_payment_streak": (reports.longest_payment_streak, reports.LONGEST_PAYMENT_STREAK_SQL),
     "approx_heavy_payers": (reports.approx_heavy_payers, reports.APPROX_HEAVY_PAYERS_SQL),
     "member_churn": (reports.member_churn, reports.MEMBER_CHURN_SQL),
+    "revenue_forecast": (models.revenue_forecast, models.REVENUE_FORECAST_SQL),
     "wechat_identity_groups": (reports.wechat_identity_groups, reports.WECHAT_IDENTITY_GROUPS_SQL),
     "scan_log_lines": (steps.scan_log_lines, steps.SCAN_LOG_LINES_SQL),
     "filter_json_objects": (steps.filter_json_objects, steps.FILTER_JSON_OBJECTS_SQL),
