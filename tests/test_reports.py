@@ -99,3 +99,20 @@ def test_sketches_stay_within_their_bounds(spark):
             assert abs(heavy[(uid, site)] - c) <= 0.001 * totals[site]
         if c < 0.005 * totals[site]:
             assert (uid, site) not in heavy
+
+
+def test_ranking_splits_a_hot_group_and_stays_exact(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from strata.operators.marts import rank_within_groups
+
+    rng = random.Random(4)
+    # One website holds most members: its group must be ranked across several tasks.
+    data = [(i, "hot" if i % 10 else rng.choice(["a", None]), str(rng.randint(0, 5)), rng.choice([None, rng.randint(0, 50)])) for i in range(3000)]
+    df = spark.createDataFrame(data, "uid int, website string, memberlevel string, paymoney int")
+    order = [F.col("paymoney").desc_nulls_last(), F.col("uid").asc_nulls_last()]
+    got = {(r.uid, r.website): r.rownum for r in rank_within_groups(df, ["website", "memberlevel"], order).collect()}
+    w = Window.partitionBy("website", "memberlevel").orderBy(*order)
+    want = {(r.uid, r.website): r.rownum for r in df.withColumn("rownum", F.row_number().over(w)).collect()}
+    assert got == want
