@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import mixing, repeats, simhash
+from strata.llm import language, licenses, mixing, personal, repeats, simhash
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +32,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     first stand in the corpus."""
     found = repeats.drop_repeats(_documents(spark, folder), window=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def licenses_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and identifier tags in each document."""
+    return _documents(spark, folder).select("doc_id", licenses.licence_notices("text").alias("found")).select("doc_id", "found.*")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds e-mail addresses, IP addresses, card and phone numbers."""
+    found = _documents(spark, folder).select("doc_id", personal.personal_data("text").alias("found")).select("doc_id", "found.*")
+    return found.withColumn("base_sha256", F.sha2(F.col("plain").cast("binary"), 256)).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"
+    )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled documents; the rest
+    is held out to measure accuracy."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    profiles = language.learn_profiles(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of("text", profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
