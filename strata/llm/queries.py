@@ -4,10 +4,13 @@ operator found (texts and token ids as digests)."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, licenses, mixing, personal, repeats, simhash
+from strata.llm import bytepair, language, licenses, mixing, multiindex, personal, repeats, simhash, tokenfiles, vptree
+from strata.session import fresh_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +58,36 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language.learn_profiles(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_of("text", profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place, length and checksum in token files of the whole corpus."""
+    out = fresh_dir(spark, "tokens")
+    tokenfiles.write_tokens(_documents(spark, folder), out, _tokenizer("word_bpe_49k.json"), end_id=1)
+    return tokenfiles.read_tokens(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-pair tokens and of the text they decode to."""
+    path = _tokenizer("byte_bpe_50k.json")
+    encoded = bytepair.encode(_documents(spark, folder), path)
+    numbers = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"),
+        F.sha2(bytepair.decode("ids", path).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's near-duplicates: how many, and the smallest id of their group."""
+    return multiindex.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"), least_cosine=0.9)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth embedding."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vptree.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
