@@ -144,7 +144,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, reach: float
     inside = placed.where(F.col("turn") == 0).select(
         "cell", F.pmod(F.xxhash64("node"), "n_inside").alias("a"), F.explode(F.sequence(F.lit(0), F.col("n_asking") - 1)).alias("b"),
         "node", "weight", "vector",
-    )
+    ).toDF("cell", "a", "b", "node", "weight", "vector")  # columns of its own, apart from those of `asking`
     asking = placed.select(
         "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_inside").cast("long") - 1)).alias("a"),
         F.pmod(F.xxhash64("node"), "n_asking").cast("int").alias("b"), "node", "vector",
