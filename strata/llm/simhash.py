@@ -102,32 +102,36 @@ def close_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     """
     segments = _segments(distance)
     masks = [_signed(_mask(first, end) & ~(1 << bit)) for first, end in segments for bit in range(first, end)]
+    spark = prints.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Signatures are many times the fingerprints: spread these over all tasks first.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = prints.where(F.col("fingerprint").isNotNull()).distinct()
-    signed = distinct.select("fingerprint", F.posexplode(F.array(*[F.lit(m) for m in masks])).alias("bit", "mask")).select(
-        F.col("bit").cast("tinyint").alias("bit"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("rest"), "fingerprint"
-    )
-    shared = (
-        signed.groupBy("bit", "rest")
-        .agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
-        .where(F.col("least") < F.col("most"))
-        .drop("most")
+
+    def signatures(rows: DataFrame) -> DataFrame:
+        spread = rows.repartition(parts, "fingerprint")
+        return spread.select("*", F.posexplode(F.array(*[F.lit(m) for m in masks])).alias("at", "mask")).select(
+            F.col("at").cast("tinyint").alias("bit"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("rest"), *rows.columns
+        )
+
+    signed = signatures(distinct)
+    least = signed.groupBy("bit", "rest").agg(F.min("fingerprint").alias("least")).toDF("_bit", "_rest", "least")
+    near = (
+        (F.col("bit") == F.col("_bit")) & (F.col("rest") == F.col("_rest")) & (F.col("fingerprint") != F.col("least"))
+        & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("least"))) <= distance)
     )
-    ensure_checkpoint_dir(prints.sparkSession)
-    met = signed.join(shared, ["bit", "rest"]).checkpoint()
-    stars = met.where(
-        (F.col("fingerprint") != F.col("least")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("least"))) <= distance)
-    ).select(F.col("fingerprint").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
+    stars = signed.join(least, near).select(F.col("fingerprint").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
     joined = connected_components(stars)
-    labelled = met.join(joined, met["fingerprint"] == joined["node"], "left").select(
-        "bit", "rest", "fingerprint", F.coalesce("component", "fingerprint").alias("label")
+    labelled = signatures(
+        distinct.join(joined, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("label"))
     )
     left = labelled.toDF("bit", "rest", "a", "label_a")
-    right = labelled.toDF("bit", "rest", "b", "label_b")
+    right = labelled.toDF("_bit", "_rest", "b", "label_b")
     differ = F.col("a").bitwiseXOR(F.col("b"))
     found = (
-        (left["bit"] == right["bit"]) & (left["rest"] == right["rest"]) & (F.col("a") < F.col("b"))
+        (F.col("bit") == F.col("_bit")) & (F.col("rest") == F.col("_rest")) & (F.col("a") < F.col("b"))
         & (F.col("label_a") != F.col("label_b")) & (F.bit_count(differ) <= distance)
-        & (_meeting_place(differ, segments) == left["bit"])
+        & (_meeting_place(differ, segments) == F.col("bit"))
     )
     return connected_components(stars.unionAll(left.join(right, found).select("a", "b")))
 
