@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from strata.llm.texts import BASE, inverse, powers, text_bytes, word_hashes, word_spans
 
-CHUNK_MB = 12
+CHUNK_MB = 8
 
 
 class _Chunk:
