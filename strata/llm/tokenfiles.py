@@ -31,7 +31,7 @@ from pyspark.taskcontext import TaskContext
 from strata.llm.recent import Recent
 
 NO_ID = np.iinfo(np.int64).min
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 
 
 class WordEncoder:
