@@ -190,9 +190,12 @@ def _codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, decoded: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, ids) for every row of `docs`: the token ids of its whole text.
 
+    With `decoded`, a third column of that name holds what the ids decode to, made by the same
+    worker, so that one copy of the vocabulary serves both ways.
+
     tokenizer is the path of a byte-level vocabulary file that every executor can open. NULL and
     empty texts have no ids; other columns are ignored.
     """
@@ -205,10 +208,14 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
                 ids = [codec.encode(text.as_py()) for text in part.column(1)]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "ids"])
+                columns = {"doc_id": part.column(0), "ids": lists}
+                if decoded:
+                    columns["decoded"] = pa.array([codec.decode(i) for i in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return rows.mapInArrow(run, schema + ", decoded string" * decoded)
 
 
 def decode(ids: str | Column, tokenizer: str) -> Column:

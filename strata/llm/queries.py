@@ -73,12 +73,11 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-pair tokens and of the text they decode to."""
-    path = _tokenizer("byte_bpe_50k.json")
-    encoded = bytepair.encode(_documents(spark, folder), path)
+    encoded = bytepair.encode(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), decoded=True)
     numbers = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"),
-        F.sha2(bytepair.decode("ids", path).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
