@@ -106,7 +106,7 @@ def close_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     ensure_checkpoint_dir(spark)
     # Signatures are many times the fingerprints: spread these over all tasks first.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = prints.where(F.col("fingerprint").isNotNull()).distinct()
+    distinct = prints.where(F.col("fingerprint").isNotNull()).distinct().checkpoint()
 
     def signatures(rows: DataFrame) -> DataFrame:
         spread = rows.repartition(parts, "fingerprint")
@@ -123,7 +123,7 @@ def close_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     stars = signed.join(least, near).select(F.col("fingerprint").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
     joined = connected_components(stars)
     labelled = signatures(
-        distinct.join(joined, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("label"))
+        distinct.join(joined, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("label")).checkpoint()
     )
     left = labelled.toDF("bit", "rest", "a", "label_a")
     right = labelled.toDF("_bit", "_rest", "b", "label_b")
