@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 LINE_PADDING = " \t\r\n"
 
 
+# Lines must be JSON proper: no single quotes, no bare NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def trimmed(line: Column | str = "line") -> Column:
     """The line without surrounding spaces, tabs, carriage returns and line feeds."""
     c = F.col(line) if isinstance(line, str) else line
@@ -47,7 +51,7 @@ def parse(text: Column, keys: Iterable[str]) -> tuple[Column, Column]:
     scalars and arrays are rejected. JSON numbers read as text come back in shortest decimal
     form (12.50 gives 12.5).
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), text_schema(keys))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), text_schema(keys), STRICT)
     valid = text.startswith("{") & (F.size(wrapped) == 1) & _closes_once(text)
     valid = F.coalesce(valid, F.lit(False))
     return valid, F.try_element_at(wrapped, F.lit(1))
@@ -61,7 +65,7 @@ def valid_objects(lines: DataFrame, keys: Iterable[str], line: str = "line") ->
     filter would be pushed below the projection and parse every line a second time.
     """
     t = trimmed(F.col(line))
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), text_schema(keys))
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), text_schema(keys), STRICT)
     staged = lines.select("*", t.alias("_text"), wrapped.alias("_parsed"))
     text, parsed = F.col("_text"), F.col("_parsed")
     valid = text.startswith("{") & (F.size(parsed) == 1) & _closes_once(text)

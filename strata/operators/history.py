@@ -78,10 +78,6 @@ def merge_day(history: DataFrame, increment: DataFrame, day: str) -> DataFrame:
     return merge_days(history, increment, [day])
 
 
-# Most members whose keys are broadcast to split off the unchanged part of the history.
-TOUCHED_BROADCAST_LIMIT = 2_000_000
-
-
 def _remerge(stored_versions: DataFrame, increments: DataFrame, starts: list[str]) -> DataFrame:
     """Stack stored versions and increments, shuffle once by member, and recompute: a first
     window recovers each stored version's delta from the previous stored total, stored
@@ -98,30 +94,9 @@ def _remerge(stored_versions: DataFrame, increments: DataFrame, starts: list[str
     return _close(kept, "delta").select(*HISTORY_COLUMNS)
 
 
-def merge_days(
-    history: DataFrame, increments: DataFrame, days: list[str], broadcast_limit: int = TOUCHED_BROADCAST_LIMIT
-) -> DataFrame:
-    """`merge_day` for several load days at once (their increments stacked).
-
-    Only members with an increment, or with a stored version on a merged day, can change. When
-    their keys are proven few (counted, at most `broadcast_limit`), the keys are broadcast to
-    split the history map-side: every other member's versions pass through untouched and only
-    the changed members are shuffled and recomputed. Beyond the limit the whole history is
-    stacked with the increments and shuffled once by member instead.
-    """
-    starts = [day_text_to_date(d) for d in days]
-    replaced = history.where(F.col("start_time").isin(*starts)).select(*MEMBER)
-    touched = increments.select(*MEMBER).unionByName(replaced).distinct()
-    if touched.limit(broadcast_limit + 1).count() > broadcast_limit:
-        return _remerge(history, increments, starts)
-    keys = F.broadcast(
-        touched.select(F.col("uid").alias("_t_uid"), F.col("website").alias("_t_website"), F.lit(True).alias("_touched"))
-    )
-    same_member = history["uid"].eqNullSafe(keys["_t_uid"]) & history["website"].eqNullSafe(keys["_t_website"])
-    flagged = history.join(keys, same_member, "left")
-    untouched = flagged.where(F.col("_touched").isNull()).select(*HISTORY_COLUMNS)
-    changed = flagged.where(F.col("_touched")).select(*HISTORY_COLUMNS)
-    return untouched.unionByName(_remerge(changed, increments, starts))
+def merge_days(history: DataFrame, increments: DataFrame, days: list[str]) -> DataFrame:
+    """`merge_day` for several load days at once (their increments stacked)."""
+    return _remerge(history, increments, [day_text_to_date(d) for d in days])
 
 
 def day_increments(payments: DataFrame, tiers: DataFrame, days: list[str]) -> DataFrame:

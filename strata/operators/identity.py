@@ -1,12 +1,8 @@
 """Member accounts that belong to one person, linked through shared WeChat union ids.
 
-Members and union ids form a bipartite graph (one edge per binding). Connected components are
-found by label propagation: every member starts labelled with itself, each union id takes the
-smallest label of its members, each member the smallest label of its union ids, until no label
-changes. Labels order by uid, then website with NULL first, so a component ends labelled with
-its smallest member. Each round is two grouped aggregates over the distinct edges (combined on
-the map side, so a union id shared by a third of all members is no single hot task), and its
-result is checkpointed to the shared folder so lineage stays one round long.
+Members and union ids form a bipartite graph with one edge per binding, and its connected
+components are the persons. In the order of nodes members come before union ids, then smaller
+uids, then websites with NULL first, so a component is named after its smallest member.
 """
 
 from __future__ import annotations
@@ -14,54 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir
+from strata.operators.components import connected_components
 
-MAX_ROUNDS = 200
 
-
-def _label(uid: str, website: str) -> F.Column:
-    return F.struct(F.col(uid).alias("uid"), F.col(website).alias("website"))
-
-
-def _same_member(a: DataFrame, b: DataFrame) -> F.Column:
-    return (a["uid"] == b["m_uid"]) & a["website"].eqNullSafe(b["m_website"])
-
-
-def identity_groups(bindings: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_groups(bindings: DataFrame) -> DataFrame:
     """One row per bound member (non-NULL union id, uid other than 0): its group's smallest
     member and the group's size."""
-    spark = bindings.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = (
-        bindings.where(F.col("unionid").isNotNull() & (F.col("uid") != 0))
-        .select("uid", "website", "unionid")
-        .distinct()
-        .checkpoint()
+    bound = bindings.where(F.col("unionid").isNotNull() & (F.col("uid") != 0))
+    no_text = F.lit(None).cast("string")
+    member = F.struct(
+        F.lit(0).alias("kind"), F.col("uid").cast("long").alias("uid"), F.col("website").alias("website"), no_text.alias("unionid")
+    )
+    person = F.struct(
+        F.lit(1).alias("kind"), F.lit(None).cast("long").alias("uid"), no_text.alias("website"), F.col("unionid").alias("unionid")
     )
-    labels = edges.select("uid", "website").distinct().withColumn("label", _label("uid", "website")).checkpoint()
-    for _ in range(max_rounds):
-        lab = labels.select(F.col("uid").alias("m_uid"), F.col("website").alias("m_website"), "label")
-        by_union = edges.join(lab, _same_member(edges, lab)).groupBy("unionid").agg(F.min("label").alias("u_label"))
-        offered = (
-            edges.join(by_union, "unionid")
-            .groupBy("uid", "website")
-            .agg(F.min("u_label").alias("offer"))
-            .select(F.col("uid").alias("m_uid"), F.col("website").alias("m_website"), "offer")
-        )
-        new = (
-            labels.join(offered, _same_member(labels, offered), "left")
-            .select("uid", "website", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), F.col("label").alias("_old"))
-            .checkpoint()
-        )
-        changed = new.where(~F.col("label").eqNullSafe(F.col("_old"))).limit(1).count()
-        labels = new.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
-    members = labels.select("uid", "website", F.col("label.uid").alias("group_uid"), F.col("label.website").alias("group_website"))
-    sizes = members.groupBy(F.col("group_uid").alias("g_uid"), F.col("group_website").alias("g_website")).agg(
-        F.count(F.lit(1)).alias("group_size")
+    found = connected_components(bound.select(member.alias("a"), person.alias("b"))).where(F.col("node.kind") == 0)
+    uid = bindings.schema["uid"].dataType
+    sizes = found.groupBy(F.col("component").alias("group")).agg(F.count(F.lit(1)).alias("group_size"))
+    return found.join(sizes, F.col("component") == F.col("group")).select(
+        F.col("node.uid").cast(uid).alias("uid"), F.col("node.website").alias("website"),
+        F.col("component.uid").cast(uid).alias("group_uid"), F.col("component.website").alias("group_website"), "group_size",
     )
-    same_group = (members["group_uid"] == sizes["g_uid"]) & members["group_website"].eqNullSafe(sizes["g_website"])
-    return members.join(sizes, same_group).select("uid", "website", "group_uid", "group_website", "group_size")

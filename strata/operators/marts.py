@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import TOTAL_TYPE
+from strata.session import ensure_checkpoint_dir
 
 # Mart dimensions in report order, and the mart each count is published to.
 COUNT_DIMENSIONS = ("appregurl", "sitename", "regsourcename", "adname", "memberlevel", "vip_level")
@@ -87,7 +88,10 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[F.Column], r
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ranged = df.repartitionByRange(parts, *keys).withColumn("_task", F.spark_partition_id())
     local = Window.partitionBy("_task", *group).orderBy(*order)
-    ranged = ranged.withColumn("_local", F.row_number().over(local))
+    # Stored once: the bounds of the ranges are sampled, so computing them again for the counts
+    # could deal the rows out differently.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.withColumn("_local", F.row_number().over(local)).checkpoint()
     counts = ranged.groupBy("_task", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

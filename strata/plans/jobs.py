@@ -202,7 +202,7 @@ def upsert_wide(wh: Warehouse, day: str) -> DataFrame:
     touched = touched.distinct().withColumnsRenamed({"uid": "_u", "website": "_w"})
 
     def same_key(df: DataFrame) -> F.Column:
-        return (df["uid"] == touched["_u"]) & df["website"].eqNullSafe(touched["_w"])
+        return df["uid"].eqNullSafe(touched["_u"]) & df["website"].eqNullSafe(touched["_w"])
 
     def only_touched(df: DataFrame) -> DataFrame:
         return df.join(touched, same_key(df), "left_semi")

@@ -29,30 +29,11 @@ def log_path(log_dir: str, name: str) -> str:
 
 
 def read_log(spark: SparkSession, log_dir: str, name: str, day: str | None = None) -> DataFrame:
-    """One raw log; with `day`, only the lines filed under that load day (pushed to the scan).
-    Fact logs are spread over all cores when their scan yields few tasks."""
+    """One raw log; with `day`, only the lines filed under that load day (pushed to the scan)."""
     df = spark.read.schema(LOG_SCHEMA).parquet(log_path(log_dir, name))
     if day is not None:
         df = df.where(F.col("log_day") == F.lit(day))
-    return spread(df) if name in FACT_LOGS else df
-
-
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the scan yields fewer tasks than that.
-
-    A log stored as a few large row groups is scanned by a few tasks, and parsing JSON is
-    the costly step, so such a scan is hash-partitioned on the line number (deterministic, so
-    a retried task sees the same rows). A log spread over many files or row groups, as at
-    scale, already gives enough tasks and is left without the extra shuffle.
-    """
-    try:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        tasks = lines.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): keep the scan's split
-        return lines
-    if tasks >= cores:
-        return lines
-    return lines.repartition(cores, "line_no")
+    return df
 
 
 def read_logs(spark: SparkSession, log_dir: str, names=ALL_LOGS) -> DataFrame:

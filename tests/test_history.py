@@ -136,11 +136,10 @@ def test_one_pass_compound_equals_daily_merges(spark):
     assert rows(H.build_history_compound(payments, t["tiers"], days), *COLS) == rows(h, *COLS)
 
 
-def test_both_merge_strategies_agree(spark):
+def test_merging_a_day_equals_building_anew(spark):
     t = example.build(spark)
     h = H.build_history(t["payments"].where("time < '20240103'"), t["tiers"])
     h = spark.createDataFrame(h.collect(), h.schema)
     inc = H.daily_increment(t["payments"], t["tiers"], example.D3)
-    split = rows(H.merge_days(h, inc, [example.D3]), *COLS)
-    whole = rows(H.merge_days(h, inc, [example.D3], broadcast_limit=0), *COLS)
-    assert split == whole == rows(H.build_history(t["payments"], t["tiers"]), *COLS)
+    merged = rows(H.merge_days(h, inc, [example.D3]), *COLS)
+    assert merged == rows(H.build_history(t["payments"], t["tiers"]), *COLS)
