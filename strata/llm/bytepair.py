@@ -28,7 +28,7 @@ from strata.llm.recent import Recent
 
 # How texts are cut before tokens are formed; no token crosses a cut.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 16
 
 
 def byte_characters() -> str:

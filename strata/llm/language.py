@@ -70,7 +70,7 @@ def learn_profiles(labelled: DataFrame, per_language: int = 1000, length: int =
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for lang, texts in frame.groupby("lang")["text"]:
+            for (lang, _), texts in frame.groupby(["lang", np.arange(len(frame)) // 50])["text"]:  # few at once: arrays are large
                 grams, counts = sequences(" ".join(texts))
                 yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
