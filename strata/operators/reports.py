@@ -147,3 +147,30 @@ def lapsed_payers(payments: DataFrame, members: DataFrame, split_day: str) -> Da
     return lapsed.join(level, ["uid", "website"], "left").select(
         "uid", "website", "memberlevel", "last_payment_day", "total_before"
     )
+
+
+def payer_retention(payments: DataFrame) -> DataFrame:
+    """Per website and first paying day: how many of those payers pay again each number of days
+    later. Repeated payments within a day count once."""
+    days = payments.groupBy("uid", "website").agg(F.collect_set("time").alias("days"))
+    cohort = days.select("website", F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    since = F.datediff(F.to_date("day", "yyyyMMdd"), F.to_date("cohort_day", "yyyyMMdd"))
+    active = cohort.groupBy("website", "cohort_day", since.alias("days_since")).agg(F.count(F.lit(1)).alias("active_payers"))
+    # Every payer of a cohort is active on its first day, so that row holds the cohort's size.
+    size = F.max(F.when(F.col("days_since") == 0, F.col("active_payers"))).over(Window.partitionBy("website", "cohort_day"))
+    return active.select(
+        "website", "cohort_day", "days_since", size.alias("cohort_payers"), "active_payers",
+        (F.col("active_payers") / size).alias("retention"),
+    )
+
+
+def tier_upgrades(history: DataFrame) -> DataFrame:
+    """The history's versions whose VIP level is greater, as text, than that of the member's
+    version before, with both levels and totals."""
+    member = Window.partitionBy("uid", "website").orderBy("start_time")
+    steps = history.select(
+        "uid", "website", F.col("start_time").alias("upgrade_day"),
+        F.lag("vip_level").over(member).alias("from_level"), F.col("vip_level").alias("to_level"),
+        F.lag("paymoney").over(member).alias("paymoney_before"), F.col("paymoney").alias("paymoney_after"),
+    )
+    return steps.where(F.col("to_level") > F.col("from_level"))

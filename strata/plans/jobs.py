@@ -15,17 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import history as H
 from strata.operators.cleanse import SPECS, cleanse, invalid_lines
 from strata.operators.profile import member_wide
 from strata.plans.marts import publish_from_wide
-from strata.plans.sources import LAST_DAY, load_days
 from strata.plans.warehouse import Warehouse, top_payer_schema
 from strata.session import run_together
-from strata.sources.logs import read_log
+from strata.sources.logs import FACT_LOGS, read_log, read_logs
 
 # Cleansed tables the wide table is built from.
 WIDE_INPUTS = ("members", "registrations", "payments", "ads", "sites", "tiers")
@@ -40,7 +39,7 @@ def _cleansed_tables(wh: Warehouse, names: Iterable[str] = WIDE_INPUTS) -> dict[
 def cleanse_day(wh: Warehouse, log_dir: str, day: str) -> DataFrame:
     """Load one day of the eight raw logs into the cleansed layer.
 
-    Fact lines filed under `day` replace that day's (time, website) partitions; dimension
+    Fact lines filed under `day` replace all that an earlier load of the day left; dimension
     snapshots replace their websites; invalid lines go to the quarantine. Masking happens in
     the same projection that extracts the fields, before anything is written. Returns one
     row per written (target, time, website) partition with its row count after the run.
@@ -49,7 +48,7 @@ def cleanse_day(wh: Warehouse, log_dir: str, day: str) -> DataFrame:
 
     def load(spec):
         lines = read_log(spark, log_dir, spec.log, day if spec.is_fact else None)
-        return lambda: wh.write_cleansed(spec.target, cleanse(lines, spec))
+        return lambda: wh.write_cleansed(spec.target, cleanse(lines, spec), day=day)
 
     def quarantine():
         parts = [
@@ -58,7 +57,7 @@ def cleanse_day(wh: Warehouse, log_dir: str, day: str) -> DataFrame:
         lines = parts[0]
         for p in parts[1:]:
             lines = lines.unionByName(p)
-        wh.write_quarantine(invalid_lines(lines))
+        wh.write_quarantine(invalid_lines(lines), day)
 
     run_together([load(s) for s in SPECS] + [quarantine])
     counts = []
@@ -80,9 +79,11 @@ def cleanse_day(wh: Warehouse, log_dir: str, day: str) -> DataFrame:
     return out
 
 
-def integrate_day(wh: Warehouse, day: str) -> DataFrame:
+def integrate_day(wh: Warehouse, day: str, compound: bool = False) -> DataFrame:
     """Rebuild the wide table from every cleansed day and merge `day` into the history.
 
+    With `compound`, each member's newest total becomes the sum of all its versions at every
+    run, so days must be merged in order and once each.
     The two writes are independent and run side by side. Returns the history read back.
     """
     t = _cleansed_tables(wh)
@@ -93,7 +94,8 @@ def integrate_day(wh: Warehouse, day: str) -> DataFrame:
     def merge_history():
         day_payments = t["payments"].where(F.col("time") == F.lit(day))
         increment = H.daily_increment(day_payments, t["tiers"], day)
-        wh.history.replace(H.merge_day(wh.history.read(), increment, day))
+        stored = wh.history.read()
+        wh.history.replace(H.merge_day_compound(stored, increment) if compound else H.merge_day(stored, increment, day))
 
     run_together([write_wide, merge_history], threads=2)
     return wh.history.read()
@@ -113,14 +115,20 @@ def daily_run(wh: Warehouse, log_dir: str, day: str) -> DataFrame:
     return wh.read_mart("topmemberpay", top_payer_schema())
 
 
-def cleanse_days(wh: Warehouse, log_dir: str, days: list[str]) -> None:
-    """Load several days of the raw logs into the cleansed layer, one write per table."""
+def days_in_logs(wh: Warehouse, log_dir: str) -> list[str]:
+    """The load days under which the fact logs hold lines, in order."""
+    days = read_logs(wh.spark, log_dir, FACT_LOGS).select("log_day").distinct().na.drop()
+    return sorted(row["log_day"] for row in days.collect())
+
+
+def cleanse_days(wh: Warehouse, log_dir: str, wanted: Column | None = None) -> None:
+    """Load the raw logs into an empty cleansed layer, one write per table: every load day, or
+    those for which `wanted`, a condition on `log_day`, holds."""
     spark = wh.spark
-    wanted = F.col("log_day").isin(*days)
 
     def load(spec):
         lines = read_log(spark, log_dir, spec.log)
-        if spec.is_fact:
+        if spec.is_fact and wanted is not None:
             lines = lines.where(wanted)
         return lambda: wh.write_cleansed(spec.target, cleanse(lines, spec))
 
@@ -141,11 +149,11 @@ def partition_counts(wh: Warehouse) -> DataFrame:
     return out
 
 
-def bulk_load(wh: Warehouse, log_dir: str, days: list[str]) -> None:
-    """Load several days at once into an empty warehouse: every table in one write each and
+def bulk_load(wh: Warehouse, log_dir: str, wanted: Column | None = None) -> None:
+    """Load all days, or the `wanted` ones, at once into an empty warehouse: every table in one write each and
     the history in one pass. The tables equal those of loading the days one by one (the
     merge is repeatable), at the cost of one run instead of one per day."""
-    cleanse_days(wh, log_dir, days)
+    cleanse_days(wh, log_dir, wanted)
     t = _cleansed_tables(wh)
 
     def write_wide():
@@ -167,7 +175,7 @@ def backfill(
     the marts once. Finished steps are skipped, so calling this again after a stop resumes
     at the first unfinished step. `after_step(day, step)` is called after each recorded step.
     Returns the final history."""
-    days = days or load_days()
+    days = days or days_in_logs(wh, log_dir)
     done = wh.steps.done()
     plan = [(d, s) for d in days for s in ("cleanse", "integrate")] + [("all", "publish")]
     for day, step in plan:
@@ -219,9 +227,9 @@ def upsert_wide(wh: Warehouse, day: str) -> DataFrame:
     return wh.read_wide()
 
 
-def load_then_rerun(wh: Warehouse, log_dir: str, day: str, last_day: str = LAST_DAY) -> None:
-    """Load every day up to `last_day`, then run the cleanse and integrate jobs for `day`
+def load_then_rerun(wh: Warehouse, log_dir: str, day: str) -> None:
+    """Load every day, then run the cleanse and integrate jobs for `day`
     again, as when a day's logs are reloaded."""
-    bulk_load(wh, log_dir, load_days(last=last_day))
+    bulk_load(wh, log_dir)
     cleanse_day(wh, log_dir, day)
     integrate_day(wh, day)

@@ -59,6 +59,18 @@ def member_count_report(spark: SparkSession, log_dir: str) -> DataFrame:
     return M.count_report(wide(spark, log_dir))
 
 
+def all_member_reports(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The six head counts and the top payers in detail as one table, told apart by `report`."""
+    # Both parts read the same 13 columns, so the wide table's shuffles are made once and reused.
+    members = M.mart_input(wide(spark, log_dir))
+    counts = M.count_report(members).withColumnRenamed("dimension", "report")
+    payers = M.rank_payers(members, columns=M.TOP_PAYER_DETAIL_COLUMNS).withColumnRenamed("memberlevel", "value")
+    both = counts.unionByName(payers.withColumn("report", F.lit("top_payers")), allowMissingColumns=True)
+    return both.select(
+        "report", "value", "num", "website", *[c for c in M.TOP_PAYER_DETAIL_COLUMNS if c not in ("memberlevel", "website")]
+    )
+
+
 def top_payers(spark: SparkSession, log_dir: str) -> DataFrame:
     """The three highest payers per website and member level, published as a mart."""
     wh = scratch_warehouse(spark, "mart-top-payers")
@@ -145,5 +157,10 @@ TOP_PAYERS_SQL = on_wide(
 TOP_PAYERS_DETAIL_SQL = on_wide(
     f"SELECT {', '.join(M.TOP_PAYER_DETAIL_COLUMNS)} FROM ({_RANKED.split(' AS (', 1)[1][:-1]}) WHERE rownum <= 3"
 )
+_DETAIL = [c for c in M.TOP_PAYER_DETAIL_COLUMNS if c not in ("memberlevel", "website")]
+ALL_MEMBER_REPORTS_SQL = f"""
+SELECT dimension AS report, value, num, website, {', '.join(f'NULL AS {c}' for c in _DETAIL)} FROM ({MEMBER_COUNT_REPORT_SQL})
+UNION ALL
+SELECT 'top_payers', memberlevel, NULL, website, {', '.join(_DETAIL)} FROM ({TOP_PAYERS_DETAIL_SQL})"""
 SORTED_TOP_PAYERS_SQL = TOP_PAYERS_SQL + " ORDER BY memberlevel ASC NULLS FIRST, rownum, website ASC NULLS FIRST"
 PUBLISH_MARTS_SQL = MEMBER_COUNT_REPORT_SQL

@@ -10,6 +10,7 @@ from strata.operators import marts as M
 from strata.operators import reports as R
 from strata.operators import sketches as S
 from strata.plans import expected_sql as sql
+from strata.plans.history import HISTORY_SQL
 from strata.plans.integrated import (
     LATEST_MEMBERS_SQL,
     LATEST_REGISTRATIONS_SQL,
@@ -17,7 +18,7 @@ from strata.plans.integrated import (
     TIERS_DIMENSION_SQL,
     on_wide,
 )
-from strata.plans.sources import cleansed, wide
+from strata.plans.sources import cleansed, history, wide
 
 
 def _c(spark: SparkSession, log_dir: str, target: str) -> DataFrame:
@@ -80,6 +81,16 @@ def multi_bound_members(spark: SparkSession, log_dir: str) -> DataFrame:
     return R.multi_bound_members(_c(spark, log_dir, "bindings"))
 
 
+def payer_retention(spark: SparkSession, log_dir: str) -> DataFrame:
+    """How many of those who first paid on a day pay again each number of days later."""
+    return R.payer_retention(cleansed(spark, log_dir, "payments"))
+
+
+def tier_upgrades(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Payers whose greatest VIP level rose from one paying day to the next."""
+    return R.tier_upgrades(history(spark, log_dir))
+
+
 def payer_activity(spark: SparkSession, log_dir: str) -> DataFrame:
     """First and last paying day and the number of paying days of each payer."""
     return R.payer_activity(_c(spark, log_dir, "payments"))
@@ -198,6 +209,27 @@ PAYER_ACTIVITY_SQL = f"""{sql.with_cleansed('payments')}
 SELECT uid, website, min(time) AS first_day, max(time) AS last_day, count(DISTINCT time)::BIGINT AS paying_days
 FROM payments GROUP BY uid, website"""
 
+PAYER_RETENTION_SQL = f"""{sql.with_cleansed('payments')},
+f AS (SELECT uid, website, min(time) AS cohort_day FROM payments GROUP BY uid, website),
+s AS (SELECT website, cohort_day, count(*) AS cohort_payers FROM f GROUP BY website, cohort_day),
+d AS (SELECT DISTINCT uid, website, time FROM payments),
+a AS (
+  SELECT f.website, f.cohort_day,
+         date_diff('day', strptime(f.cohort_day, '%Y%m%d'), strptime(d.time, '%Y%m%d'))::INTEGER AS days_since,
+         count(*) AS active_payers
+  FROM f JOIN d ON f.uid IS NOT DISTINCT FROM d.uid AND f.website IS NOT DISTINCT FROM d.website GROUP BY ALL
+)
+SELECT a.website, a.cohort_day, days_since, cohort_payers, active_payers, active_payers / cohort_payers AS retention
+FROM a JOIN s ON a.website IS NOT DISTINCT FROM s.website AND a.cohort_day = s.cohort_day"""
+
+TIER_UPGRADES_SQL = f"""
+SELECT * FROM (
+  SELECT uid, website, start_time AS upgrade_day,
+         lag(vip_level) OVER w AS from_level, vip_level AS to_level,
+         lag(paymoney) OVER w AS paymoney_before, paymoney AS paymoney_after
+  FROM ({HISTORY_SQL}) WINDOW w AS (PARTITION BY uid, website ORDER BY start_time)
+) WHERE to_level > from_level"""
+
 LONGEST_PAYMENT_STREAK_SQL = f"""{sql.with_cleansed('payments')},
 d AS (SELECT DISTINCT uid, website, strptime(time, '%Y%m%d')::DATE AS d FROM payments),
 r AS (SELECT *, d - (row_number() OVER (PARTITION BY uid, website ORDER BY d))::INTEGER AS island FROM d),

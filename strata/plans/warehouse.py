@@ -12,10 +12,14 @@ Layout under one root folder on shared storage:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.cleanse import SPEC_BY_TARGET
+from strata.sources.logs import DIMENSION_LOGS
 from strata.sources.tables import StagedTable, StepLog, read_partitioned, write_partitions
 
 _S, _I, _D, _L = T.StringType(), T.IntegerType(), T.DecimalType(20, 4), T.LongType()
@@ -66,23 +70,32 @@ class Warehouse:
     def cleansed_partitions(target: str) -> tuple[str, ...]:
         return ("time", "website") if SPEC_BY_TARGET[target].is_fact else ("website",)
 
-    def write_cleansed(self, target: str, df: DataFrame, files_per_partition: int | None = None) -> None:
+    def write_cleansed(self, target: str, df: DataFrame, files_per_partition: int | None = None, day: str | None = None) -> None:
         """Facts are rebalanced by partition before the write; dimension snapshots are small
-        and written as they are."""
-        balance = SPEC_BY_TARGET[target].is_fact
-        write_partitions(df, self.cleansed_path(target), self.cleansed_partitions(target), files_per_partition, balance)
-
-    def read_cleansed(self, target: str) -> DataFrame:
-        spec = SPEC_BY_TARGET[target]
-        return read_partitioned(self.spark, self.cleansed_path(target), spec.schema, self.cleansed_partitions(target))
+        and written as they are. With `day`, the rows are all that this load day has: nothing of
+        an earlier load of the day stays, on any website."""
+        is_fact = SPEC_BY_TARGET[target].is_fact
+        write_partitions(
+            df, self.cleansed_path(target), self.cleansed_partitions(target), files_per_partition, balance=is_fact,
+            replacing=F.col("time") == F.lit(day) if is_fact and day is not None else None,
+        )
+
+    def read_cleansed(self, target: str, websites: Sequence[str | None] | None = None) -> DataFrame:
+        """A cleansed table; with `websites`, only their folders are read."""
+        return read_partitioned(
+            self.spark, self.cleansed_path(target), SPEC_BY_TARGET[target].schema, self.cleansed_partitions(target), websites
+        )
 
     # quarantine
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine/lines"
 
-    def write_quarantine(self, df: DataFrame) -> None:
-        write_partitions(df, self.quarantine_path, ("log", "log_day"))
+    def write_quarantine(self, df: DataFrame, day: str) -> None:
+        """Store the invalid lines of one load day and of the dimension snapshots, in place of
+        those that an earlier load of them left."""
+        reloaded = F.col("log").isin(*DIMENSION_LOGS) | (F.col("log_day") == F.lit(day))
+        write_partitions(df, self.quarantine_path, ("log", "log_day"), replacing=reloaded)
 
     def read_quarantine(self) -> DataFrame:
         return read_partitioned(self.spark, self.quarantine_path, QUARANTINE_SCHEMA, ("log", "log_day"))

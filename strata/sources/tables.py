@@ -1,42 +1,68 @@
 """Warehouse tables on shared storage: partitioned Parquet and staged, replace-on-commit tables.
 
 Partition folders cannot carry every website code faithfully (a leading space is lost when
-the folder name is read back), so the website stays a data column and a copy of it,
-`website_part`, names the folder. Readers select the data columns and prune on the copy.
+the folder name is read back, and an empty code shares the folder of NULL), so the website stays
+a data column and an encoded copy of it, `website_part`, names the folder: each code has a folder
+of its own. Readers select the data columns and prune on the copy.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WEBSITE_PART = "website_part"
 COMPRESSION = "snappy"
+# True in the one row that stands in a partition emptied by a reload; absent or NULL in data rows.
+EMPTIED = "emptied"
+
+
+def _folder_code(website: Column) -> Column:
+    return F.concat(F.lit("site-"), F.url_encode(website))
 
 
 def _with_parts(df: DataFrame, partition_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
     parts = []
     for c in partition_cols:
         if c == "website":
-            df = df.withColumn(WEBSITE_PART, F.col("website"))
+            df = df.withColumn(WEBSITE_PART, _folder_code(F.col("website")))
             parts.append(WEBSITE_PART)
         else:
             parts.append(c)
     return df, parts
 
 
+def _stored_partitions(spark: SparkSession, path: str, parts: Sequence[str]) -> DataFrame | None:
+    """The partition values a table holds, or None before its first write."""
+    schema = T.StructType([T.StructField(p, T.StringType(), True) for p in parts])
+    try:
+        return spark.read.schema(schema).parquet(path).distinct()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_partitions(
     df: DataFrame,
     path: str,
     partition_cols: Sequence[str],
     files_per_partition: int | None = None,
     balance: bool = True,
+    replacing: Column | None = None,
 ) -> None:
-    """Replace exactly the partitions present in `df`, keeping all others.
+    """Replace the partitions present in `df`, keeping all others.
+
+    `replacing`, a condition on the partition columns, names stored partitions that `df` replaces
+    as a whole: those it has no rows for end up empty. They are swapped in the same commit, for
+    a file whose single row is marked as none, which readers skip.
 
     Files are staged and the partitions swapped when the job commits (dynamic partition
     overwrite), so rerunning a load replaces its partitions rather than appending to them.
@@ -47,6 +73,10 @@ def write_partitions(
     the rows where they are, for small inputs such as dimension snapshots.
     """
     df, parts = _with_parts(df, partition_cols)
+    stored = None if replacing is None else _stored_partitions(df.sparkSession, path, parts)
+    if stored is not None:
+        emptied = stored.where(replacing).withColumn(EMPTIED, F.lit(True))
+        df = df.withColumn(EMPTIED, F.lit(None).cast("boolean")).unionByName(emptied, allowMissingColumns=True)
     if files_per_partition:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
         df = df.repartition(*[F.col(c) for c in parts], salt)
@@ -62,9 +92,13 @@ def write_partitions(
 
 
 def read_partitioned(
-    spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str]
+    spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str],
+    websites: Sequence[str | None] | None = None,
 ) -> DataFrame:
-    """Read a table written by `write_partitions` with its declared schema, in schema order."""
+    """Read a table written by `write_partitions` with its declared schema, in schema order.
+
+    With `websites`, only those websites' folders are read (None stands for NULL).
+    """
     fields = list(schema.fields)
     names = [f.name for f in fields]
     data_fields = [f for f in fields if f.name not in partition_cols or f.name == "website"]
@@ -74,8 +108,12 @@ def read_partitioned(
             part_fields.append(T.StructField(WEBSITE_PART, T.StringType(), True))
         else:
             part_fields.append(next(f for f in fields if f.name == c))
-    full = T.StructType(data_fields + part_fields)
-    return spark.read.schema(full).parquet(path).select(*names)
+    full = T.StructType([*data_fields, T.StructField(EMPTIED, T.BooleanType(), True), *part_fields])
+    stored = spark.read.schema(full).parquet(path).where(F.col(EMPTIED).isNull())
+    if websites is not None:
+        wanted = [F.col(WEBSITE_PART).eqNullSafe(_folder_code(F.lit(w).cast("string"))) for w in websites]
+        stored = stored.where(reduce(or_, wanted, F.lit(False)))
+    return stored.select(*names)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

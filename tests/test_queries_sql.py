@@ -14,6 +14,9 @@ import pytest
 from strata.plans import cleansed, daily, history, integrated, marts, models, reports, steps
 
 PAIRS = {
+    "all_member_reports": (marts.all_member_reports, marts.ALL_MEMBER_REPORTS_SQL),
+    "payer_retention": (reports.payer_retention, reports.PAYER_RETENTION_SQL),
+    "tier_upgrades": (reports.tier_upgrades, reports.TIER_UPGRADES_SQL),
     "clean_members": (cleansed.clean_members, cleansed.CLEAN_MEMBERS_SQL),
     "clean_registrations": (cleansed.clean_registrations, cleansed.CLEAN_REGISTRATIONS_SQL),
     "clean_payments": (cleansed.clean_payments, cleansed.CLEAN_PAYMENTS_SQL),

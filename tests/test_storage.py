@@ -18,11 +18,11 @@ def wh(spark, tmp_path):
 
 
 def test_overwrite_keeps_other_websites_and_odd_codes(spark, wh):
-    first = table(spark, "ads", [(1, "a", "edu01"), (2, "b", "edu02"), (3, "c", " edu02"), (4, "d", None), (5, "e", "EDU02")])
+    first = table(spark, "ads", [(1, "a", "edu01"), (2, "b", "edu02"), (3, "c", " edu02"), (4, "d", None), (5, "e", "EDU02"), (6, "f", "")])
     wh.write_cleansed("ads", first)
-    wh.write_cleansed("ads", table(spark, "ads", [(9, "z", "edu02")]))
+    wh.write_cleansed("ads", table(spark, "ads", [(9, "z", "edu02"), (7, "g", "")]))
     got = Counter(tuple(r) for r in wh.read_cleansed("ads").collect())
-    assert got == Counter([(1, "a", "edu01"), (9, "z", "edu02"), (3, "c", " edu02"), (4, "d", None), (5, "e", "EDU02")])
+    assert got == Counter([(1, "a", "edu01"), (9, "z", "edu02"), (3, "c", " edu02"), (4, "d", None), (5, "e", "EDU02"), (7, "g", "")])
 
 
 def test_rerunning_a_day_replaces_it(spark, wh):
@@ -34,6 +34,28 @@ def test_rerunning_a_day_replaces_it(spark, wh):
     assert got == Counter(day + other)
 
 
+@pytest.mark.parametrize("reloaded", [[(1, "7", 1, 1, "20240101", "a")], []], ids=["one website", "nothing"])
+def test_a_reloaded_day_leaves_nothing_of_the_old_load(spark, wh, reloaded):
+    other = [(2, "5", 1, 1, "20240102", "b")]
+    old = [(1, "10", 1, 1, "20240101", w) for w in ("a", "b", "", None)]
+    wh.write_cleansed("payments", table(spark, "payments", old + other), day="20240101")
+    broken = table(spark, "payments", old).withColumn("uid", F.raise_error(F.lit("write interrupted")).cast("int"))
+    with pytest.raises(Exception):
+        wh.write_cleansed("payments", broken, day="20240101")
+    assert wh.read_cleansed("payments").count() == 5
+    wh.write_cleansed("payments", table(spark, "payments", reloaded), day="20240101")
+    assert Counter(tuple(r) for r in wh.read_cleansed("payments").collect()) == Counter(reloaded + other)
+
+
+def test_websites_are_read_from_their_own_folders(spark, wh):
+    wh.write_cleansed("ads", table(spark, "ads", [(1, "a", "edu 01"), (2, "b", ""), (3, "c", None)]))
+    for website, ad in (("edu 01", 1), ("", 2), (None, 3)):
+        found = wh.read_cleansed("ads", websites=[website])
+        assert [r[0] for r in found.collect()] == [ad]
+        filters = found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1]
+        assert "website_part" in filters.split("]")[0]
+
+
 def test_day_filter_prunes_partitions(spark, wh):
     wh.write_cleansed("payments", table(spark, "payments", [(1, "1", 1, 1, "20240101", "a"), (2, "1", 1, 1, "20240102", "a")]))
     df = wh.read_cleansed("payments").where(F.col("time") == "20240102")
