@@ -143,3 +143,13 @@ def test_merging_a_day_equals_building_anew(spark):
     inc = H.daily_increment(t["payments"], t["tiers"], example.D3)
     merged = rows(H.merge_days(h, inc, [example.D3]), *COLS)
     assert merged == rows(H.build_history(t["payments"], t["tiers"]), *COLS)
+
+
+def test_compounding_daily_runs_equal_the_one_pass_replay(spark, small_dir):
+    from strata.plans import daily, history
+
+    days = ["20261101", "20261102"]
+    by_day = daily.integrate_day_compound(spark, small_dir, day=days[-1])
+    at_once = history.history_merge_compound(spark, small_dir, days)
+    assert by_day.count() > 0
+    assert rows(by_day) == rows(at_once.select(*by_day.columns))
