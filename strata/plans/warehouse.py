@@ -91,10 +91,10 @@ class Warehouse:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine/lines"
 
-    def write_quarantine(self, df: DataFrame, day: str) -> None:
-        """Store the invalid lines of one load day and of the dimension snapshots, in place of
-        those that an earlier load of them left."""
-        reloaded = F.col("log").isin(*DIMENSION_LOGS) | (F.col("log_day") == F.lit(day))
+    def write_quarantine(self, df: DataFrame, day: str | None = None) -> None:
+        """Store the invalid lines of one load day (of all days without `day`) and of the dimension
+        snapshots, in place of those that an earlier load of them left."""
+        reloaded = F.lit(True) if day is None else F.col("log").isin(*DIMENSION_LOGS) | (F.col("log_day") == F.lit(day))
         write_partitions(df, self.quarantine_path, ("log", "log_day"), replacing=reloaded)
 
     def read_quarantine(self) -> DataFrame:
