@@ -35,12 +35,26 @@ def _closes_once(text: Column) -> Column:
     )
 
 
-def text_schema(keys: Iterable[str]) -> T.ArrayType:
-    """Schema reading every listed key as text, wrapped in a one-element array (see `parse`)."""
-    fields = [T.StructField(k, T.StringType(), True) for k in dict.fromkeys(keys)]
+def value_schema(keys: Iterable[str]) -> T.ArrayType:
+    """Schema reading every listed key as it is typed, wrapped in a one-element array (see
+    `parse`). Read straight as text, a number would pass through floating point."""
+    fields = [T.StructField(k, T.VariantType(), True) for k in dict.fromkeys(keys)]
     return T.ArrayType(T.StructType(fields))
 
 
+def _as_text(value: Column) -> Column:
+    """A number in shortest decimal form (12.50 gives 12.5, 30.00 gives 30.0), text unchanged."""
+    text = F.try_variant_get(value, "$", "string")
+    # Only texts that begin like a number are looked at more closely.
+    fraction_lost = (text < ":") & ~text.contains(".") & F.schema_of_variant(value).startswith("DECIMAL")
+    return F.when(fraction_lost, F.concat(text, F.lit(".0"))).otherwise(text)
+
+
+def as_texts(obj: Column, keys: Iterable[str]) -> Column:
+    """A struct with the text of every key."""
+    return F.struct(*[_as_text(obj.getField(k)).alias(k) for k in dict.fromkeys(keys)])
+
+
 def parse(text: Column, keys: Iterable[str]) -> tuple[Column, Column]:
     """Parse trimmed text; return (is_valid, struct of the keys as text).
 
@@ -51,10 +65,11 @@ def parse(text: Column, keys: Iterable[str]) -> tuple[Column, Column]:
     scalars and arrays are rejected. JSON numbers read as text come back in shortest decimal
     form (12.50 gives 12.5).
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), text_schema(keys), STRICT)
+    keys = list(keys)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), value_schema(keys), STRICT)
     valid = text.startswith("{") & (F.size(wrapped) == 1) & _closes_once(text)
     valid = F.coalesce(valid, F.lit(False))
-    return valid, F.try_element_at(wrapped, F.lit(1))
+    return valid, as_texts(F.try_element_at(wrapped, F.lit(1)), keys)
 
 
 def valid_objects(lines: DataFrame, keys: Iterable[str], line: str = "line") -> DataFrame:
@@ -64,15 +79,18 @@ def valid_objects(lines: DataFrame, keys: Iterable[str], line: str = "line") ->
     `explode`, which yields the single object of a valid line and nothing for any other. A
     filter would be pushed below the projection and parse every line a second time.
     """
-    t = trimmed(F.col(line))
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), text_schema(keys), STRICT)
+    t, keys = trimmed(F.col(line)), list(keys)
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), value_schema(keys), STRICT)
     staged = lines.select("*", t.alias("_text"), wrapped.alias("_parsed"))
     text, parsed = F.col("_text"), F.col("_parsed")
     valid = text.startswith("{") & (F.size(parsed) == 1) & _closes_once(text)
-    return staged.select(*lines.columns, F.explode(F.when(valid, parsed)).alias("obj"))
+    found = staged.select(*lines.columns, F.explode(F.when(valid, parsed)).alias("obj"))
+    return found.withColumn("obj", as_texts(F.col("obj"), keys))
 
 
 def int_field(text: Column) -> Column:
-    """An integer key: a number or numeric text gives its value; missing, null or empty give 0;
-    any other text gives NULL."""
-    return F.when(text.isNull() | (text == ""), F.lit(0)).otherwise(text.try_cast("int"))
+    """An integer key: a number or numeric text gives its value (10.0 is 10); missing, null or
+    empty give 0; any other text, fractions included, gives NULL."""
+    exact = text.try_cast("decimal(20,6)")
+    whole = F.when(exact == F.floor(exact), exact.try_cast("int"))
+    return F.when(text.isNull() | (text == ""), F.lit(0)).otherwise(F.coalesce(text.try_cast("int"), whole))

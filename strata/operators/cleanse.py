@@ -170,9 +170,9 @@ def parsed_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
     return valid_objects(lines, spec.keys)
 
 
-def cleansed_from_parsed(parsed: DataFrame, spec: LogSpec, redact=()) -> DataFrame:
-    """Project valid parsed lines to the spec's columns."""
-    out = []
+def cleansed_from_parsed(parsed: DataFrame, spec: LogSpec, redact=(), keep=()) -> DataFrame:
+    """Project valid parsed lines to the spec's columns, after those of the line to `keep`."""
+    out = [F.col(c) for c in keep]
     for c in spec.columns:
         value = _convert(c, F.col("obj").getField(c.source))
         if c.name in redact:
@@ -184,13 +184,14 @@ def cleansed_from_parsed(parsed: DataFrame, spec: LogSpec, redact=()) -> DataFra
     return parsed.select(*out)
 
 
-def cleanse(lines: DataFrame, spec: LogSpec, redact=()) -> DataFrame:
+def cleanse(lines: DataFrame, spec: LogSpec, redact=(), keep=()) -> DataFrame:
     """Cleanse raw lines: keep valid JSON objects, convert and mask fields, stamp the load day.
 
-    `redact` names further columns replaced by six stars where present. Repeated lines are
+    `redact` names further columns replaced by six stars where present, `keep` columns of the raw
+    lines, such as `line_no`, that stay. Repeated lines are
     kept: payments carry no id, so two equal lines may be two payments.
     """
-    return cleansed_from_parsed(parsed_lines(lines, spec), spec, redact)
+    return cleansed_from_parsed(parsed_lines(lines, spec), spec, redact, keep)
 
 
 def flagged_lines(logs: DataFrame) -> DataFrame:

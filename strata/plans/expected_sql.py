@@ -45,11 +45,11 @@ def valid_lines(log: str, day: str | None = None) -> str:
     )
 
 
-def cleansed(spec: LogSpec | str, redact=(), day: str | None = None) -> str:
+def cleansed(spec: LogSpec | str, redact=(), day: str | None = None, keep=()) -> str:
     """SELECT of one cleansed table from its raw log."""
     if isinstance(spec, str):
         spec = SPEC_BY_TARGET[spec]
-    cols = []
+    cols = list(keep)
     for c in spec.columns:
         e = _expr(c.kind, c.source)
         if c.name in redact:

@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import payments as pay
 from strata.operators import profile as P
-from strata.operators.cleanse import SPEC_BY_TARGET
+from strata.operators.cleanse import PAYMENTS, SPEC_BY_TARGET, cleanse
 from strata.plans import expected_sql as sql
 from strata.plans.sources import cleansed, scratch_warehouse, wide
+from strata.sources.logs import read_log
 
 
 def latest_member_profile(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -71,6 +73,16 @@ def deleted_site_members(spark: SparkSession, log_dir: str) -> DataFrame:
     return wide(spark, log_dir).where(F.col("site_delete") == 1).select("uid", "website", "siteid", "sitename", "paymoney")
 
 
+def payment_wide(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Every payment with its site, tier, sign-up channel and the member's level and ad on its
+    load day, published by load day and website."""
+    wh = scratch_warehouse(spark, "payment-facts")
+    payments = cleanse(read_log(spark, log_dir, PAYMENTS.log), PAYMENTS, keep=("line_no",))
+    others = [cleansed(spark, log_dir, t) for t in ("members", "registrations", "ads", "sites", "tiers")]
+    wh.write_payment_facts(pay.payment_facts(payments, *others))
+    return wh.read_payment_facts()
+
+
 # Plain-SQL statements of the same results, over the raw logs.
 
 
@@ -185,3 +197,16 @@ CROSS_WEBSITE_MEMBERS_SQL = f"""{sql.with_cleansed('members')},
 p AS (SELECT DISTINCT uid, website FROM members WHERE uid <> 0 AND website IS NOT NULL)
 SELECT uid, count(*)::BIGINT AS websites, list_sort(list(website)) AS website_list
 FROM p GROUP BY uid HAVING count(*) >= 2"""
+
+PAYMENT_WIDE_SQL = f"""{sql.with_cleansed('members', 'registrations', 'ads', 'sites', 'tiers')},
+payments AS ({sql.cleansed('payments', keep=('line_no',))}), lr AS ({LATEST_REGISTRATIONS_SQL}),
+days AS (SELECT DISTINCT uid, website, time AS day FROM payments),
+past AS (SELECT m.*, d.day FROM days d JOIN members m ON m.uid = d.uid AND m.website = d.website AND m.time <= d.day),
+profile AS ({_greatest('past', _rest('members'), ('uid', 'website', 'day'))})
+SELECT p.line_no, p.uid, {sql.amount('p.paymoney')} AS paymoney, p.siteid,
+  (SELECT max(sitename) FROM sites s WHERE s.siteid = p.siteid AND s.website = p.website) AS sitename, p.vip_id,
+  (SELECT max(vip_level) FROM tiers t WHERE t.vip_id = p.vip_id AND t.website = p.website) AS vip_level, m.memberlevel, m.ad_id,
+  (SELECT max(adname) FROM ads a WHERE a.adid = m.ad_id AND a.website = p.website) AS adname, lr.regsourcename, p.time, p.website
+FROM payments p
+LEFT JOIN profile m ON m.uid = p.uid AND m.website = p.website AND m.day = p.time
+LEFT JOIN lr ON lr.uid = p.uid AND lr.website = p.website"""

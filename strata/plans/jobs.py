@@ -13,18 +13,21 @@ their jobs side by side, which matters when many small partitions are written.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import history as H
-from strata.operators.cleanse import SPECS, cleanse, invalid_lines
+from strata.operators.cleanse import SPEC_BY_TARGET, SPECS, cleanse, invalid_lines
 from strata.operators.profile import member_wide
 from strata.plans.marts import publish_from_wide
-from strata.plans.warehouse import Warehouse, top_payer_schema
+from strata.plans.warehouse import HISTORY_SCHEMA, Warehouse, top_payer_schema, wide_schema
 from strata.session import run_together
 from strata.sources.logs import FACT_LOGS, read_log, read_logs
+from strata.sources.tables import of_websites, read_partitioned, write_partitions
 
 # Cleansed tables the wide table is built from.
 WIDE_INPUTS = ("members", "registrations", "payments", "ads", "sites", "tiers")
@@ -233,3 +236,47 @@ def load_then_rerun(wh: Warehouse, log_dir: str, day: str) -> None:
     bulk_load(wh, log_dir)
     cleanse_day(wh, log_dir, day)
     integrate_day(wh, day)
+
+
+# Cleansed tables that hold rows of members.
+MEMBER_TABLES = ("members", "registrations", "payments", "bindings")
+
+
+def erase_members(wh: Warehouse, members: Sequence[tuple[int | None, str | None]]) -> DataFrame:
+    """Delete all rows of the given members, each (uid, website), from the cleansed tables, the
+    wide table and every stored version of the history, and publish the marts again.
+
+    Only partitions that hold such a row are rewritten, each replaced when its write commits, so
+    an interrupted run leaves whole tables and can be repeated. The raw logs stay as they are.
+    Returns the rows removed from and kept in each table.
+    """
+    spark = wh.spark
+    named = spark.createDataFrame(list(dict.fromkeys(members)), "_uid int, _website string")
+    websites = list(dict.fromkeys(website for _, website in members))
+    listed = F.col("uid").eqNullSafe(F.col("_uid")) & F.col("website").eqNullSafe(F.col("_website"))
+
+    def erase(path: str, schema, parts: tuple[str, ...]) -> int:
+        stored = read_partitioned(spark, path, schema, parts, websites)
+        found = stored.join(named, listed, "left_semi")
+        if "time" not in parts:
+            removed, inside, held = found.count(), of_websites(websites), stored
+        else:
+            per_day = found.groupBy("time").count().collect()  # one row per load day at most
+            removed = sum(row["count"] for row in per_day)
+            days = reduce(or_, [F.col("time").eqNullSafe(F.lit(row["time"])) for row in per_day], F.lit(False))
+            inside, held = of_websites(websites) & days, stored.where(days)
+        if removed:
+            write_partitions(held.join(named, listed, "left_anti"), path, parts, replacing=inside)
+        return removed
+
+    removed = {t: erase(wh.cleansed_path(t), SPEC_BY_TARGET[t].schema, wh.cleansed_partitions(t)) for t in MEMBER_TABLES}
+    removed["member_wide"] = erase(wh.wide_path, wide_schema(), ("website",))
+    current = wh.history.current_folder()
+    for folder in wh.history.folders():
+        gone = erase(folder, HISTORY_SCHEMA, ("website",))
+        if folder == current:
+            removed["history"] = gone
+    publish_marts(wh)
+    left = {t: wh.read_cleansed(t) for t in MEMBER_TABLES} | {"member_wide": wh.read_wide(), "history": wh.history.read()}
+    rows = [(name, removed.get(name, 0), table.count()) for name, table in left.items()]
+    return spark.createDataFrame(rows, "table_name string, removed long, kept long")

@@ -135,6 +135,11 @@ def wechat_identity_groups(spark: SparkSession, log_dir: str) -> DataFrame:
     return I.identity_groups(_c(spark, log_dir, "bindings"))
 
 
+def person_value(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Lifetime payments per person, over all accounts that shared WeChat identities link."""
+    return I.person_value(_c(spark, log_dir, "payments"), _c(spark, log_dir, "bindings"))
+
+
 # Plain-SQL statements of the same results, over the raw logs.
 
 _AMT = sql.amount()
@@ -263,3 +268,16 @@ reach(u, w, ru, rw) AS (
 g AS (SELECT u, w, ru, rw, row_number() OVER (PARTITION BY u, w ORDER BY ru, rw NULLS FIRST) AS rn,
              count(*) OVER (PARTITION BY u, w) AS size FROM reach)
 SELECT u AS uid, w AS website, ru AS group_uid, rw AS group_website, size::BIGINT AS group_size FROM g WHERE rn = 1"""
+
+
+PERSON_VALUE_SQL = f"""{sql.with_cleansed('payments', 'bindings')},
+grp AS ({WECHAT_IDENTITY_GROUPS_SQL}),
+every AS (SELECT uid, website, time, {_AMT} AS amount, 1 AS paid FROM payments
+          UNION ALL SELECT uid, website, NULL, NULL, 0 FROM bindings),
+named AS (SELECT e.*, CASE WHEN g.uid IS NULL THEN e.uid ELSE g.group_uid END AS person_uid,
+                 CASE WHEN g.uid IS NULL THEN e.website ELSE g.group_website END AS person_website
+          FROM every e LEFT JOIN grp g ON g.uid = e.uid AND g.website IS NOT DISTINCT FROM e.website)
+SELECT person_uid, person_website, count(DISTINCT (uid, website))::BIGINT AS members,
+  (count(DISTINCT website) + max((website IS NULL)::INT))::BIGINT AS websites, sum(paid)::BIGINT AS payments,
+  sum(amount)::DECIMAL(20,4) AS paymoney, min(time) AS first_day, max(time) AS last_day
+FROM named GROUP BY person_uid, person_website"""

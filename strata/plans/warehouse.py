@@ -43,6 +43,13 @@ def wide_schema() -> T.StructType:
     return _schema([(c, _I if c in _WIDE_INTS else _D if c == "paymoney" else _S) for c in WIDE_COLUMNS])
 
 
+def payment_schema() -> T.StructType:
+    from strata.operators.payments import PAYMENT_COLUMNS
+
+    kinds = {"line_no": _L, "paymoney": T.DecimalType(10, 4)} | dict.fromkeys(("uid", "siteid", "vip_id", "ad_id"), _I)
+    return _schema([(c, kinds.get(c, _S)) for c in PAYMENT_COLUMNS])
+
+
 def count_schema(dimension: str) -> T.StructType:
     return _schema([(dimension, _S), ("num", _L), ("website", _S)])
 
@@ -115,12 +122,20 @@ class Warehouse:
     def history(self) -> StagedTable:
         return self._history
 
+    # payment facts
+    def write_payment_facts(self, df: DataFrame) -> None:
+        write_partitions(df, f"{self.root}/integrated/payment_facts", ("time", "website"))
+
+    def read_payment_facts(self) -> DataFrame:
+        return read_partitioned(self.spark, f"{self.root}/integrated/payment_facts", payment_schema(), ("time", "website"))
+
     # marts
     def mart_path(self, mart: str) -> str:
         return f"{self.root}/marts/{mart}"
 
     def write_mart(self, mart: str, df: DataFrame) -> None:
-        write_partitions(df, self.mart_path(mart), ("website",))
+        """Replace the mart: websites that `df` lacks end up empty."""
+        write_partitions(df, self.mart_path(mart), ("website",), replacing=F.lit(True))
 
     def read_mart(self, mart: str, schema: T.StructType) -> DataFrame:
         return read_partitioned(self.spark, self.mart_path(mart), schema, ("website",))

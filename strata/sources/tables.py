@@ -39,6 +39,11 @@ def _with_parts(df: DataFrame, partition_cols: Sequence[str]) -> tuple[DataFrame
     return df, parts
 
 
+def of_websites(websites: Sequence[str | None]) -> Column:
+    """Whether a partition belongs to one of the websites (None stands for NULL)."""
+    return reduce(or_, [F.col(WEBSITE_PART).eqNullSafe(_folder_code(F.lit(w).cast("string"))) for w in websites], F.lit(False))
+
+
 def _stored_partitions(spark: SparkSession, path: str, parts: Sequence[str]) -> DataFrame | None:
     """The partition values a table holds, or None before its first write."""
     schema = T.StructType([T.StructField(p, T.StringType(), True) for p in parts])
@@ -111,8 +116,7 @@ def read_partitioned(
     full = T.StructType([*data_fields, T.StructField(EMPTIED, T.BooleanType(), True), *part_fields])
     stored = spark.read.schema(full).parquet(path).where(F.col(EMPTIED).isNull())
     if websites is not None:
-        wanted = [F.col(WEBSITE_PART).eqNullSafe(_folder_code(F.lit(w).cast("string"))) for w in websites]
-        stored = stored.where(reduce(or_, wanted, F.lit(False)))
+        stored = stored.where(of_websites(websites))
     return stored.select(*names)
 
 
@@ -173,6 +177,10 @@ class StagedTable:
         current = self._current()
         return current[1] if current else None
 
+    def folders(self) -> list[str]:
+        """Folders of all committed versions, superseded ones included."""
+        return [] if self._current() is None else [row["folder"] for row in self._log().select("folder").distinct().collect()]
+
     def exists(self) -> bool:
         return self.current_folder() is not None
 

@@ -83,3 +83,12 @@ def test_quality_report_counts(spark):
     df = log_lines(spark, lines).withColumn("log", F.lit("member_log"))
     r = quality_report(df).collect()[0]
     assert (r.lines, r.valid, r.invalid, r.repeated, r.no_website, r.zero_uid, r.bad_uid) == (5, 4, 1, 1, 2, 1, 1)
+
+
+def test_numbers_keep_their_exact_value(spark):
+    lines = [
+        '{"uid":10.0,"paymoney":12345678.90,"dn":"a"}', '{"uid":2,"paymoney":0.0001,"dn":"a"}', '{"uid":3,"paymoney":30.00,"dn":"a"}',
+        '{"uid":4,"paymoney":30,"dn":"a"}', '{"uid":"5","paymoney":"1.50E1","dn":"a"}', '{"uid":6.5,"dn":"a"}',
+    ]
+    got = rows(cleanse(log_lines(spark, lines), PAYMENTS), "uid", "paymoney")
+    assert got == [(None, None), (2, "0.0001"), (3, "30.0"), (4, "30"), (5, "1.50E1"), (10, "12345678.9")]

@@ -15,6 +15,10 @@ from strata.plans import cleansed, daily, history, integrated, marts, models, re
 
 PAIRS = {
     "all_member_reports": (marts.all_member_reports, marts.ALL_MEMBER_REPORTS_SQL),
+    "payment_wide": (integrated.payment_wide, integrated.PAYMENT_WIDE_SQL),
+    "person_value": (reports.person_value, reports.PERSON_VALUE_SQL),
+    "reconcile_layers": (daily.reconcile_layers, daily.RECONCILE_LAYERS_SQL),
+    "erase_members": (daily.erase_members, daily.ERASE_MEMBERS_SQL),
     "payer_retention": (reports.payer_retention, reports.PAYER_RETENTION_SQL),
     "tier_upgrades": (reports.tier_upgrades, reports.TIER_UPGRADES_SQL),
     "clean_members": (cleansed.clean_members, cleansed.CLEAN_MEMBERS_SQL),

@@ -5,10 +5,14 @@ import os
 from collections import Counter
 
 import pytest
+from example import build
 from helpers import rows, table
 from pyspark.sql import functions as F
 
-from strata.plans.warehouse import HISTORY_SCHEMA, Warehouse
+from strata.operators.history import build_history
+from strata.operators.profile import member_wide
+from strata.plans import jobs
+from strata.plans.warehouse import HISTORY_SCHEMA, Warehouse, top_payer_schema
 from strata.sources.tables import StagedTable
 
 
@@ -82,3 +86,25 @@ def test_failed_replacement_keeps_the_old_version(spark, tmp_path):
     with pytest.raises(Exception):
         t.replace(broken)
     assert rows(StagedTable(spark, str(tmp_path / "h"), HISTORY_SCHEMA).read()) == rows(first)
+
+
+def test_erased_members_are_in_no_stored_table_or_version(spark, wh):
+    t = build(spark)
+    t["bindings"] = table(spark, "bindings", [(2, "u", "o", "n", "1", None, "2024-01-01 00:00:00", 1, "20240101", "webA")])
+    for name, rows_of in t.items():
+        wh.write_cleansed(name, rows_of)
+    wh.write_wide(member_wide(*[t[n] for n in ("members", "registrations", "payments", "ads", "sites", "tiers")]))
+    for _ in range(2):
+        wh.history.replace(build_history(t["payments"], t["tiers"]))
+    jobs.publish_marts(wh)
+
+    # The second one is the only member of its website.
+    found = jobs.erase_members(wh, [(1, "webA"), (1, "webB"), (1, "webA"), (1, "weba"), (99, "webA")])
+    assert {r.table_name: (r.removed, r.kept) for r in found.collect()} == {
+        "members": (2, 3), "registrations": (2, 2), "payments": (4, 2), "bindings": (0, 1), "member_wide": (2, 3), "history": (4, 1),
+    }
+    assert len(wh.history.folders()) == 2
+    for folder in [*wh.history.folders(), wh.wide_path, *map(wh.cleansed_path, jobs.MEMBER_TABLES)]:
+        assert spark.read.option("mergeSchema", "true").parquet(folder).where("uid = 1").count() == 0
+    top = wh.read_mart("topmemberpay", top_payer_schema())
+    assert {(r.uid, r.website) for r in top.collect()} == {(2, "webA"), (3, "webA"), (4, "webA")}
