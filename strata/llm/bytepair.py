@@ -28,7 +28,8 @@ from strata.llm.recent import Recent
 
 # How texts are cut before tokens are formed; no token crosses a cut.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 1 << 16
+# How many pieces and how many pairs of tokens an encoder remembers at least.
+PIECES_REMEMBERED, PAIRS_REMEMBERED = 1 << 17, 1 << 18
 
 
 def byte_characters() -> str:
@@ -63,7 +64,7 @@ class Codec:
         # The longest token that each token begins with, other than itself.
         self.shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in self.vocabulary), None) for t in self.vocabulary}
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
-        self.words, self.pieces, self.pairs = Recent(REMEMBERED), Recent(REMEMBERED), Recent(REMEMBERED)
+        self.pieces, self.pairs = Recent(PIECES_REMEMBERED), Recent(PAIRS_REMEMBERED)
 
         byte_of = {c: b for b, c in self.character.items()}
         spelled = {i: bytes(byte_of[c] for c in t) for t, i in self.vocabulary.items()} | {i: t.encode() for t, i in special.items()}
@@ -134,36 +135,14 @@ class Codec:
         return b"".join([self.packed[token] for token in self.tokens(word)])
 
     def _piece_ids(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece) or self.pieces.find(piece)
-        return ids or self.pieces.put(piece, self._ids(piece))
-
-    def _word_ids(self, word: str) -> bytes | None:
-        """The ids of a space and the word behind it, up to the next space; None if that begins
-        with more white space, which has to be cut together with its surroundings."""
-        if ids := self.words.find(word):
-            return ids
-        if word.isalpha():
-            return self.words.put(word, self._ids(" " + word))
-        if word[:-1].isalpha() and word[-1] in ".,":  # by far the most frequent other form
-            first, rest = word[:-1], [word[-1]]
-        else:
-            first, *rest = PIECES.findall(" " + word)
-            if first.isspace():
-                return None
-            if not rest:
-                return self.words.put(word, self._ids(first))
-            first = first[1:]
-        ids = self.words.get(first) or self._word_ids(first)
-        return self.words.put(word, b"".join([ids, *map(self._piece_ids, rest)]))
+        return self.pieces.find(piece) or self.pieces.put(piece, self._ids(piece))
 
     def _plain_ids(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        found = list(map(self.words.get, words))
+        pieces = PIECES.findall(text)
+        found = list(map(self.pieces.get, pieces))
         if None in found:
-            found = [self._word_ids(word) if ids is None else ids for word, ids in zip(words, found)]
-            if None in found:
-                return b"".join(map(self._piece_ids, PIECES.findall(text)))
-        return b"".join([*map(self._piece_ids, PIECES.findall(first)), *found])
+            found = [self._piece_ids(piece) if ids is None else ids for piece, ids in zip(pieces, found)]
+        return b"".join(found)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers; none for NULL. A special token's name in
