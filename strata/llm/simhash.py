@@ -161,9 +161,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, i
     found = near_duplicates(docs, shingle, distance, id_col, text_col)
     first = Window.partitionBy("group").orderBy(F.col("doc_id").asc_nulls_last(), "text_hash")
     chosen = found.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")
+        F.struct("doc_id", "text_hash").alias("_chosen")
     )
-    hashed = docs.withColumn("_text", F.xxhash64(text_col))
-    kept = hashed.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")))
-    once = Window.partitionBy("_id", "_hash").orderBy(F.lit(1))
+    # One key for the join and the window, so that the texts are shuffled once; in a struct, NULL equals NULL.
+    keyed = docs.withColumn("_key", F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash")))
+    once = Window.partitionBy("_chosen").orderBy(F.lit(1))
+    kept = keyed.join(chosen, F.col("_key") == F.col("_chosen"))
     return kept.withColumn("_n", F.row_number().over(once)).where(F.col("_n") == 1).select(*docs.columns)
