@@ -139,6 +139,9 @@ class StagedTable:
     appended to the table's commit log. Readers take the folder of the newest logged version,
     so a write that fails part-way leaves the previous version current and readable. Appends
     to the log are single new files, which the file committer publishes atomically.
+
+    The current version and the one before it are kept; a version that this object wrote is
+    removed when the second one after it has been committed. Versions written by earlier runs stay.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_cols=("website",)):
@@ -147,6 +150,7 @@ class StagedTable:
         self.schema = schema
         self.partition_cols = tuple(partition_cols)
         self._known: tuple[int, str] | None = None  # (version, folder) last read or written
+        self._written: list[str] = []  # folders that this object made and has not removed
 
     @property
     def _log_path(self) -> str:
@@ -178,8 +182,18 @@ class StagedTable:
         return current[1] if current else None
 
     def folders(self) -> list[str]:
-        """Folders of all committed versions, superseded ones included."""
-        return [] if self._current() is None else [row["folder"] for row in self._log().select("folder").distinct().collect()]
+        """Folders of all stored versions, superseded ones included."""
+        if self._current() is None:
+            return []
+        logged = [row["folder"] for row in self._log().select("folder").distinct().collect()]
+        return [folder for folder in logged if self._files(folder).exists(self._path(folder))]
+
+    def _path(self, folder: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+
+    def _files(self, folder: str):
+        """The file system that holds a folder."""
+        return self._path(folder).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self.current_folder() is not None
@@ -207,6 +221,10 @@ class StagedTable:
             "append"
         ).json(self._log_path)
         self._known = (version, folder)
+        self._written.append(folder)
+        while len(self._written) > 2:
+            superseded = self._written.pop(0)
+            self._files(superseded).delete(self._path(superseded), True)
         return self.read()
 
 

@@ -88,6 +88,17 @@ def test_failed_replacement_keeps_the_old_version(spark, tmp_path):
     assert rows(StagedTable(spark, str(tmp_path / "h"), HISTORY_SCHEMA).read()) == rows(first)
 
 
+def test_only_the_current_and_the_previous_version_stay(spark, tmp_path):
+    t = StagedTable(spark, str(tmp_path / "h"), HISTORY_SCHEMA)
+    versions = [spark.createDataFrame([(n, None, "V1", "2024-01-01", "9999-12-31", "a")], HISTORY_SCHEMA) for n in range(4)]
+    stored = [t.replace(v) for v in versions]
+    assert rows(stored[3]) == rows(versions[3]) and rows(stored[2]) == rows(versions[2])
+    assert len(glob.glob(str(tmp_path / "h" / "v-*"))) == len(t.folders()) == 2
+    later = StagedTable(spark, str(tmp_path / "h"), HISTORY_SCHEMA)  # removes nothing that it did not write
+    later.replace(versions[0])
+    assert len(later.folders()) == 3 and rows(later.read()) == rows(versions[0])
+
+
 def test_erased_members_are_in_no_stored_table_or_version(spark, wh):
     t = build(spark)
     t["bindings"] = table(spark, "bindings", [(2, "u", "o", "n", "1", None, "2024-01-01 00:00:00", 1, "20240101", "webA")])
