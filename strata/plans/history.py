@@ -25,17 +25,23 @@ def daily_payment_increment(spark: SparkSession, log_dir: str, day: str = MERGE_
     return H.daily_increment(cleansed(spark, log_dir, "payments", day=day), cleansed(spark, log_dir, "tiers"), day)
 
 
-def _payments_before(spark: SparkSession, log_dir: str, day: str) -> DataFrame:
-    return cleansed(spark, log_dir, "payments").where(F.col("time") < F.lit(day))
+def _merge_in_order(spark: SparkSession, log_dir: str, label: str, last: str, until: str | None = None) -> DataFrame:
+    """Merge every load day into a stored history, one after the other, and `last` after all
+    others; days after `until` are left out. The days are those that the payments have."""
+    wh = scratch_warehouse(spark, label)
+    payments = cleansed(spark, log_dir, "payments")
+    wh.write_cleansed("payments", payments if until is None else payments.where(F.col("time") <= F.lit(until)))
+    wh.write_cleansed("tiers", cleansed(spark, log_dir, "tiers"))
+    payments, tiers = wh.read_cleansed("payments"), wh.read_cleansed("tiers")
+    others = payments.where(F.col("time") != F.lit(last)).select("time").distinct().collect()  # one row per load day
+    for day in [*sorted(row["time"] for row in others), last]:
+        wh.history.replace(H.merge_day(wh.history.read(), H.daily_increment(payments, tiers, day), day))
+    return wh.history.read()
 
 
 def history_merge(spark: SparkSession, log_dir: str, day: str = MERGE_DAY) -> DataFrame:
-    """Store the history of the days before `day`, then merge `day` into it in place."""
-    tiers = cleansed(spark, log_dir, "tiers")
-    table = scratch_warehouse(spark, "history-merge").history
-    table.replace(H.build_history(_payments_before(spark, log_dir, day), tiers))
-    increment = H.daily_increment(cleansed(spark, log_dir, "payments", day=day), tiers, day)
-    return table.replace(H.merge_day(table.read(), increment, day))
+    """Merge the days before `day` into a stored history in order, then `day` itself."""
+    return _merge_in_order(spark, log_dir, "history-merge", last=day, until=day)
 
 
 def history_merge_compound(spark: SparkSession, log_dir: str, days: list[str] | None = None) -> DataFrame:
@@ -50,13 +56,8 @@ def history_merge_compound(spark: SparkSession, log_dir: str, days: list[str] |
 
 
 def late_day_merge(spark: SparkSession, log_dir: str, late_day: str = LATE_DAY) -> DataFrame:
-    """Store the history of every day but `late_day`, then merge the late day into it."""
-    tiers = cleansed(spark, log_dir, "tiers")
-    payments = cleansed(spark, log_dir, "payments")
-    table = scratch_warehouse(spark, "history-late").history
-    table.replace(H.build_history(payments.where(F.col("time") != F.lit(late_day)), tiers))
-    increment = H.daily_increment(payments, tiers, late_day)
-    return table.replace(H.merge_day(table.read(), increment, late_day))
+    """Merge every day but `late_day` into a stored history in order, then the late day."""
+    return _merge_in_order(spark, log_dir, "history-late", last=late_day)
 
 
 def history_as_of(spark: SparkSession, log_dir: str, date: str = AS_OF_DATE) -> DataFrame:
