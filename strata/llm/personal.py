@@ -144,7 +144,8 @@ def plain_form(text: str) -> Traced | None:
 def find(text: str | None) -> tuple[dict[str, list[tuple[int, int]]], dict[str, list[tuple[int, int]]]]:
     """Plain spans and all spans of each kind, in code points, end exclusive.
 
-    All spans are the plain ones and the disguised ones that overlap none of their kind.
+    All spans are the plain ones and the disguised ones that reach beyond the plain ones of their
+    kind, so a plain fragment does not hide the whole.
     """
     text = text or ""
     plain = plain_spans(text)
@@ -153,7 +154,7 @@ def find(text: str | None) -> tuple[dict[str, list[tuple[int, int]]], dict[str,
     for kind, spans in plain_spans(traced.text).items() if traced else ():
         for a, b in spans:
             start, end = int(traced.starts[a]), int(traced.ends[b - 1])
-            if traced.text[a:b] != text[start:end] and all(end <= s or e <= start for s, e in plain[kind]):
+            if traced.text[a:b] != text[start:end] and not any(s <= start and end <= e for s, e in plain[kind]):
                 every[kind].append((start, end))
         every[kind].sort()
     return plain, every

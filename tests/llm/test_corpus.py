@@ -122,6 +122,8 @@ def test_personal_data_plain_and_disguised():
     assert personal.redact("ask jane (at) mail dot example dot com now") == "ask [email] now"
     assert personal.redact("ip one nine two dot one six eight dot one dot seven") == "ip [ip]"
     assert personal.redact("pаt＠exаmple.com") == "[email]"
+    for whole in ("jane.dоe@example.com", "jane@mail.exаmple.com"):  # a Cyrillic letter on either side
+        assert personal.redact(f"ask {whole} now") == "ask [email] now"
     prose = "Look at the dot on one two maps at home"
     assert personal.redact(prose) == prose and personal.redact(None) is None
 
