@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
+from copy import copy
 from functools import cache
 
 import ahocorasick
@@ -27,7 +29,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
-_DIGIT = "|".join(DIGITS)
+
+
+def _any_case(word: str) -> str:
+    """A pattern for an ASCII word in upper or lower case, and for no other letters."""
+    return "".join(f"[{c}{c.upper()}]" for c in word)
+
+
+_DIGIT, _DOT = "|".join(map(_any_case, DIGITS)), _any_case("dot")
 # Letters of other alphabets that look like Latin ones, and the letters they look like.
 LOOK_ALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοα", "ABEKMHOPCTXaeopcyxijsdqwABEZHIKMNOPTYXoa"))
 INVISIBLE = "\xad\u200b\u200c\u200d\u2060\ufeff"
@@ -101,12 +110,14 @@ def _plain_character(c: str) -> str:
 # other scripts' compatibility blocks, full-width forms.
 FOREIGN = re.compile("[\xad\u0370-\u052f\u0660-\u0669\u06f0-\u06f9\u0966-\u096f\u200b-\u200d\u2024\u2060\u2070-\u209f\u2460-\u249b\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]")
 # Two or more spelled digits in a row, or one beside a spoken dot.
-SPELLED = re.compile(
-    rf"\b(?:{_DIGIT})(?:[\s-](?:{_DIGIT}))+\b|\b(?:{_DIGIT})(?=\sdot\b)|(?<=\bdot\s)(?:{_DIGIT})\b", re.IGNORECASE
-)
-PLUS = re.compile(r"\bplus\s+(?=[0-9])", re.IGNORECASE)
-BRACKETED_AT = re.compile(r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*", re.IGNORECASE)
-BRACKETED_DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*", re.IGNORECASE)
+SPELLED = re.compile(rf"\b(?:{_DIGIT})(?:(?:[\s-](?:{_DIGIT}))+\b|(?=\s{_DOT}\b))|(?<=\b{_DOT}\s)(?:{_DIGIT})\b")
+# One spelled digit beside a numeral.
+LONE = re.compile(rf"\b(?:{_DIGIT})(?=[\s-][0-9])|(?<=[0-9][\s-])(?:{_DIGIT})\b")
+PLUS = re.compile(rf"\b{_any_case('plus')}\s+(?=[0-9])")
+# Blanks before a bracket are taken from their first one on, so that long runs are read once.
+_OPEN, _CLOSE = r"(?:(?<!\s)\s++)?[\[({<]\s*+", r"\s*+[\])}>]\s*+"
+BRACKETED_AT = re.compile(rf"{_OPEN}(?:{_any_case('at')}|@){_CLOSE}")
+BRACKETED_DOT = re.compile(rf"{_OPEN}(?:{_DOT}|\.){_CLOSE}")
 # A bare "at" is a word of prose unless a host name with a spoken dot and one of these ends follows.
 HOST_ENDS = "com|org|net|edu|gov|mil|info|biz|io|dev|app|ai|de|fr|uk|eu|ca|example|test"
 SPOKEN_ADDRESS = re.compile(
@@ -115,30 +126,45 @@ SPOKEN_ADDRESS = re.compile(
 SPOKEN_DOT = re.compile(r"(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.IGNORECASE)
 
 
+BRACKETED = re.compile(r"[\[({<]\s*+(?:[Aa][Tt]|[Dd][Oo][Tt]|[@.])")
+
+
 @cache
 def _signs() -> ahocorasick.Automaton:
-    """What every disguise by words holds somewhere, in lower case."""
+    """What every disguise by words without brackets holds somewhere, in lower case."""
+    blanks = [c for c in map(chr, range(0x3001)) if c.isspace()]
     found = ahocorasick.Automaton()
-    pairs = [f"{a}{between}{b}" for a in DIGITS for between in " -\n\t" for b in DIGITS]
-    brackets = [f"{bracket}{space}{word}" for bracket in "[({<" for space in ("", " ") for word in ("at", "@", "dot", ".")]
-    for sign in [*pairs, *brackets, "dot"]:
-        found.add_word(sign, sign)
+    for between in [*blanks, "-"]:
+        for a in DIGITS:
+            for b in [*DIGITS, *DIGITS.values()]:
+                found.add_word(f"{a}{between}{b}", True)
+                found.add_word(f"{b}{between}{a}", True)
+    for sign in ["dot", *(f"plus{blank}" for blank in blanks)]:
+        found.add_word(sign, True)
     found.make_automaton()
     return found
 
 
-def plain_form(text: str) -> Traced | None:
-    """The text with its disguises undone, or None if it shows no sign of any."""
+def plain_forms(text: str) -> Iterator[Traced]:
+    """The text with its disguises undone; nothing if it shows no sign of any.
+
+    A spelled digit beside a numeral may belong to it or be a word of its own (`one 4111 ...`), so
+    a text with such digits comes in both readings.
+    """
     foreign = not text.isascii() and FOREIGN.search(text)
-    if not foreign and next(_signs().iter(text.lower()), None) is None:
-        return None
-    traced = Traced(text)
+    if not foreign and not BRACKETED.search(text) and next(_signs().iter(text.lower()), None) is None:
+        return
+    spelled = Traced(text)
     if foreign:
-        traced.rewrite(FOREIGN, lambda m: _plain_character(m[0]))
-    traced.rewrite(SPELLED, lambda m: "".join(DIGITS[w] for w in re.split(r"[\s-]+", m[0].lower())))
-    traced.rewrite(PLUS, lambda m: "+")
-    traced.rewrite(BRACKETED_AT, lambda m: "@").rewrite(BRACKETED_DOT, lambda m: ".")
-    return traced.rewrite(SPOKEN_ADDRESS, lambda m: "@").rewrite(SPOKEN_DOT, lambda m: ".")
+        spelled.rewrite(FOREIGN, lambda m: _plain_character(m[0]))
+    spelled.rewrite(SPELLED, lambda m: "".join(DIGITS[w] for w in re.split(r"[\s-]+", m[0].lower())))
+    readings = [spelled]
+    if LONE.search(spelled.text):
+        readings.append(copy(spelled).rewrite(LONE, lambda m: DIGITS[m[0].lower()]))
+    for traced in readings:
+        traced.rewrite(PLUS, lambda m: "+")
+        traced.rewrite(BRACKETED_AT, lambda m: "@").rewrite(BRACKETED_DOT, lambda m: ".")
+        yield traced.rewrite(SPOKEN_ADDRESS, lambda m: "@").rewrite(SPOKEN_DOT, lambda m: ".")
 
 
 def find(text: str | None) -> tuple[dict[str, list[tuple[int, int]]], dict[str, list[tuple[int, int]]]]:
@@ -150,14 +176,13 @@ def find(text: str | None) -> tuple[dict[str, list[tuple[int, int]]], dict[str,
     text = text or ""
     plain = plain_spans(text)
     every = {kind: list(spans) for kind, spans in plain.items()}
-    traced = plain_form(text)
-    for kind, spans in plain_spans(traced.text).items() if traced else ():
-        for a, b in spans:
-            start, end = int(traced.starts[a]), int(traced.ends[b - 1])
-            if traced.text[a:b] != text[start:end] and not any(s <= start and end <= e for s, e in plain[kind]):
-                every[kind].append((start, end))
-        every[kind].sort()
-    return plain, every
+    for traced in plain_forms(text):
+        for kind, spans in plain_spans(traced.text).items():
+            for a, b in spans:
+                start, end = int(traced.starts[a]), int(traced.ends[b - 1])
+                if traced.text[a:b] != text[start:end] and not any(s <= start and end <= e for s, e in every[kind]):
+                    every[kind].append((start, end))
+    return plain, {kind: sorted(spans) for kind, spans in every.items()}
 
 
 def listed(spans: dict[str, list[tuple[int, int]]]) -> str:

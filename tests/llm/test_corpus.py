@@ -124,6 +124,11 @@ def test_personal_data_plain_and_disguised():
     assert personal.redact("pаt＠exаmple.com") == "[email]"
     for whole in ("jane.dоe@example.com", "jane@mail.exаmple.com"):  # a Cyrillic letter on either side
         assert personal.redact(f"ask {whole} now") == "ask [email] now"
+    assert personal.redact("call plus 49 30 1234567") == "call [phone]"
+    assert personal.redact("ask jane (  at  ) mail.com") == "ask [email]"
+    assert personal.redact("pay 4111 1111 1111 111 one now") == "pay [card] now"
+    assert personal.redact("one 4111-1111-1111-one one one one") == "one [card]"
+    assert personal.redact("ſix seven dot fİve") == "ſix seven dot fİve"
     prose = "Look at the dot on one two maps at home"
     assert personal.redact(prose) == prose and personal.redact(None) is None
 
