@@ -17,6 +17,7 @@ the manifest count, so a lost executor leaves at most unused files behind.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -48,20 +49,29 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.holds_added = re.compile("|".join(added) or "(?!)").search
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words = Recent(REMEMBERED)
 
     def _learn(self, word: str) -> bytes:
         if (ids := self.words.find(word)) is not None:
             return ids
-        if word.isascii() and word != word.lower():
-            ids = self._known(word.lower())
-        elif word[:-1].isalpha() and word[-1] in ".,":
+        if word.isascii() and word != (lower := word.lower()) and not self.holds_added(lower):
+            ids = self._known(lower)
+        elif word[-1:] in (".", ",") and self._letters(word[:-1]):
             ids = self._known(word[:-1]) + self._known(word[-1])
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype=self.width).tobytes()
         return self.words.put(word, ids)
 
+    def _letters(self, word: str) -> bool:
+        """Whether the tokenizer sees only letters. Normalising can split marks off letters, and a
+        mark at the end joins the punctuation behind it."""
+        if not word.isalpha() or word.isascii() or self.tokenizer.normalizer is None:
+            return word.isalpha()
+        return self.tokenizer.normalizer.normalize_str(word).isalpha()
+
     def _known(self, word: str) -> bytes:
         ids = self.words.get(word)
         return self._learn(word) if ids is None else ids

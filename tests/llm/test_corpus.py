@@ -156,6 +156,16 @@ def test_byte_pairs_equal_the_library():
         assert codec.decode(ids) == text
 
 
+def test_words_equal_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), tokenfiles.WordEncoder(path)
+    # U+0958 is taken apart into a letter and a mark.
+    for text in ["Kİ.", "Kİ, İ.", "\u0958.", "<|ENDOFTEXT|>", "a<|EndOfText|>. <|endoftext|>", "Schön. École, Word."]:
+        assert np.frombuffer(encoder.encode(text), encoder.width).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
