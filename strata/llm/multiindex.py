@@ -7,9 +7,10 @@ the planes that bound its own cell), the nearest pair of sides first, and everyt
 visited cell is verified by cosine in double precision.
 
 How far to go follows from the least cosine: it bounds the distance to a neighbour. A neighbour
-in any direction is found when cells up to that distance are visited, `reach` = 1. As only a
-small part of a difference in many dimensions points straight at one plane, far fewer cells give
-nearly all links.
+in any direction is found when cells up to that distance are visited, a reach of 1. As only a
+small part of a difference in many dimensions points straight at one plane, far fewer cells often
+give nearly all links. How much less will do depends on the data, so it is measured: some vectors
+are compared with all others, and the reach is the least that finds the wanted share of their links.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from strata.operators.components import connected_components
 from strata.session import ensure_checkpoint_dir
 
 BLOCK = 2048
+STEPS = 100  # in which a reach from 0 to 1 is measured
 
 
 def fit_codebook(points: np.ndarray, size: int, steps: int = 15, seed: int = 0) -> np.ndarray:
@@ -93,8 +95,45 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         root = risen
 
 
-def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, reach: float = 0.35, codebook: int = 16,
-                    fit_rows: int = 10_000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def least_reach(needed: dict[int, int], recall: float) -> float:
+    """The least reach that finds a share `recall` of links, from how many need each of STEPS steps.
+
+    Three more links than seen count as missed, so that few links do not pass for proof; too few to
+    tell give 1, at which every link is found.
+    """
+    spare = (1 - recall) * sum(needed.values()) - 3
+    reach = STEPS
+    while reach > 0 and (spare := spare - needed.get(reach, 0)) >= 0:
+        reach -= 1
+    return reach / STEPS
+
+
+def measured_reach(distinct: DataFrame, asked: np.ndarray, books: tuple[np.ndarray, np.ndarray], least_cosine: float, recall: float) -> float:
+    """The reach that `recall` takes, from the links of the unit vectors `asked`, which are rows of
+    `distinct`, with all its rows."""
+    half, farthest = books[0].shape[1], math.sqrt(max(2 - 2 * least_cosine, 1e-12))
+    left, right = entry_distances(asked[:, :half], books[0]), entry_distances(asked[:, half:], books[1])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        needed = np.zeros(STEPS + 1, dtype=np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                units = matrix(batch.slice(at, 1000)["vector"])
+                units /= np.linalg.norm(units, axis=1)[:, None]
+                a, b = np.nonzero(asked @ units.T >= least_cosine)
+                cells = [entry_distances(part, book).argmin(axis=1) for part, book in zip((units[:, :half], units[:, half:]), books)]
+                far = np.hypot(left[a, cells[0][b]], right[a, cells[1][b]]) / farthest
+                needed += np.bincount(np.minimum(np.ceil(far * STEPS), STEPS).astype(np.int64), minlength=STEPS + 1)
+        yield pa.RecordBatch.from_pydict({"step": pa.array(np.arange(STEPS + 1)), "n": pa.array(needed)})
+
+    rows = distinct.select("vector").mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).collect()
+    needed = {row["step"]: row["n"] for row in rows}
+    needed[0] = max(needed.get(0, 0) - len(asked), 0)  # each vector meets itself
+    return least_reach(needed, recall)
+
+
+def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float = 0.99, codebook: int = 16,
+                    fit_rows: int = 10_000, asked_rows: int = 1000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of `vectors`.
 
     Vectors link when their cosine is at least `least_cosine`; n_links counts a vector's direct
@@ -103,6 +142,9 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, reach: float
     are searched once and counted as often as they occur, so a repeated row links with its twin;
     different vectors under one id count as linked.
 
+    recall: the share of links to find; 1 finds all. The reach for it is measured on the links that
+    `asked_rows` vectors, those whose ids have the smallest hashes, have with all vectors.
+
     The codebooks are fitted on `fit_rows` vectors; every vector is indexed. Cells are cut into
     blocks of bounded size on both sides, so a cell with a large share of all vectors is spread over
     many tasks, and each block returns no more rows than it has vectors.
@@ -120,6 +162,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, reach: float
     fitted /= np.linalg.norm(fitted, axis=1)[:, None]
     half = fitted.shape[1] // 2
     books = fit_codebook(fitted[:, :half], codebook), fit_codebook(fitted[:, half:], codebook)
+    reach = measured_reach(distinct, fitted[:asked_rows], books, least_cosine, recall) if recall < 1 else 1.0
     limit = reach * math.sqrt(2 - 2 * least_cosine)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -195,12 +195,26 @@ def test_embedding_duplicates_equal_brute_force(vectors):
     made, table = vectors
     units = made / np.linalg.norm(made, axis=1)[:, None]
     linked = units @ units.T >= 0.9
-    found = {r.vec_id: r for r in multiindex.near_duplicates(table, reach=1.0).collect()}
+    found = {r.vec_id: r for r in multiindex.near_duplicates(table, recall=1.0).collect()}
     assert len(found) == 304 and [found[i].n_links for i in range(300)] == (linked.sum(axis=1) - 1).tolist()
     assert found[250].component_id == found[60].component_id and found[901].n_links == 0 and found[900].kept
     assert multiindex.near_duplicates(table.where("false")).count() == 0
 
 
+def test_most_links_are_found_in_few_directions(spark):
+    dice = np.random.default_rng(8)
+    made = dice.normal(size=(3000, 4)) @ dice.normal(size=(4, 64))
+    units = made / np.linalg.norm(made, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in multiindex.near_duplicates(table).collect())
+    assert 0.985 <= found / ((units @ units.T >= 0.9).sum() - 3000) <= 1
+
+
+def test_few_links_prove_no_reach():
+    assert multiindex.least_reach({0: 50}, 0.99) == multiindex.least_reach({}, 0.99) == 1
+    assert multiindex.least_reach({0: 9000, 30: 900, 60: 90, 90: 10}, 0.99) == 0.6
+
+
 def test_nearest_vectors_equal_brute_force(vectors):
     made, table = vectors
     found = vptree.nearest(table, table.where("vec_id % 20 = 0"), k=7).orderBy("query_id", "rank").collect()
