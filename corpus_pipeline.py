@@ -18,8 +18,11 @@ from strata.session import fresh_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Label each document with its language, learned from the labelled ones; documents without
-    any text in letters go."""
-    found = language.language_of("text", language.learn_profiles(docs))
+    any text in letters go. If there is nothing to learn from, the others keep the label they have."""
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_of("text", profiles)
     labelled = docs.withColumn("lang", found["lang"])
     return labelled.where(F.col("lang") != language.UNKNOWN).select(*docs.columns)
 

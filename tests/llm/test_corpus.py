@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from strata.llm import bytepair, language, licenses, mixing, multiindex, personal, repeats, simhash, tokenfiles, vptree
 
 SCHEMA = "doc_id long, text string, source string, node string"
@@ -144,6 +145,12 @@ def test_language_profiles(spark):
     assert language.Classifier(profiles).predict(" 12 !") == language.Classifier({}).predict("word") == ("und", 0.0)
 
 
+def test_unlabelled_documents_stay(spark):
+    made = [(1, "some words", None), (2, " 12 !", None), (3, None, None), (4, "слово", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(made, "doc_id long, text string, lang string"), "")
+    assert sorted(tuple(r) for r in kept.collect()) == [made[0], made[3]]
+
+
 def test_byte_pairs_equal_the_library():
     from tokenizers import Tokenizer
 
