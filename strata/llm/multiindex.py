@@ -30,6 +30,7 @@ from strata.session import ensure_checkpoint_dir
 
 BLOCK = 2048
 STEPS = 100  # in which a reach from 0 to 1 is measured
+LEAST_REACH = 0.35  # costs little in many dimensions and finds links that a sample does not show
 
 
 def fit_codebook(points: np.ndarray, size: int, steps: int = 15, seed: int = 0) -> np.ndarray:
@@ -129,7 +130,7 @@ def measured_reach(distinct: DataFrame, asked: np.ndarray, books: tuple[np.ndarr
     rows = distinct.select("vector").mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).collect()
     needed = {row["step"]: row["n"] for row in rows}
     needed[0] = max(needed.get(0, 0) - len(asked), 0)  # each vector meets itself
-    return least_reach(needed, recall)
+    return max(LEAST_REACH, least_reach(needed, recall))
 
 
 def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float = 0.99, codebook: int = 16,
@@ -142,7 +143,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
     are searched once and counted as often as they occur, so a repeated row links with its twin;
     different vectors under one id count as linked.
 
-    recall: the share of links to find; 1 finds all. The reach for it is measured on the links that
+    recall: the share of links to find at least; 1 finds all. The reach for it is measured on the links that
     `asked_rows` vectors, those whose ids have the smallest hashes, have with all vectors.
 
     The codebooks are fitted on `fit_rows` vectors; every vector is indexed. Cells are cut into
