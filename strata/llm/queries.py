@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bytepair, language, licenses, mixing, multiindex, personal, repeats, simhash, tokenfiles, vptree
+from strata.llm import bytepair, divergence, language, licenses, mixing, multiindex, personal, repeats, simhash, tokenfiles, vptree
 from strata.session import fresh_dir
 
 
@@ -90,3 +90,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for every twentieth embedding."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return vptree.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary diverges from other sources of its language, and its ten
+    most telling terms; terms in fewer than ten documents of a language are left out."""
+    return divergence.divergences(_documents(spark, folder), least_docs=10, top_terms=10)
