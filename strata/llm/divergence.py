@@ -31,6 +31,8 @@ FIELDS = ["lang", "term", "n_docs", "sources", "counts"]
 # Entries that a task holds before it hands its stripes on, and rows it hands on at a time.
 HELD_ENTRIES = 1_000_000
 ROWS = 20_000
+# Parts that each language's terms are dealt into, so that a large language keeps many tasks busy.
+SLOTS = 64
 
 
 def _strings(values: list[bytes]) -> pa.Array:
@@ -198,7 +200,8 @@ def divergences(docs: DataFrame, least_docs: int = 10, top_terms: int = 10, text
         .join(kept, "lang", "left").checkpoint()
     )
     counts = F.map_from_arrays("sources", "counts")
-    dense = terms.join(langs, "lang").select(
+    dealt = terms.withColumn("slot", F.pmod(F.hash("term"), F.lit(SLOTS)))
+    dense = dealt.join(langs.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1)))), ["lang", "slot"]).select(
         "lang", "term", "own", "kept", "all", F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n).alias("in_all"),
         F.transform(F.array(counts), lambda m: F.transform("own", lambda s: F.coalesce(m[s["source"]], F.lit(0).cast("long"))))[0].alias("n"),
     )

@@ -16,8 +16,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import ensure_checkpoint_dir
+
 LENGTH = 300
 UNKNOWN = "und"
+PARTS = 64  # that the choice of each language's documents to learn from is spread over
+BROADCAST_IDS = 1_000_000
 
 
 @cache
@@ -59,11 +63,14 @@ def learn_profiles(labelled: DataFrame, per_language: int = 1000, length: int =
     language, come to Spark's driver.
     """
     known = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-        .withColumn("_n", F.row_number().over(drawn)).where(F.col("_n") <= per_language).select("id").distinct()
-    )
+    chosen = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.pmod(F.hash(id_col), F.lit(PARTS)).alias("part"))
+    for own in (("lang", "part"), ("lang",)):  # the first of each part before the first of all
+        drawn = Window.partitionBy(*own).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= per_language)
+    ensure_checkpoint_dir(labelled.sparkSession)
+    chosen = chosen.select("id").distinct().checkpoint()
+    if chosen.count() <= BROADCAST_IDS:  # otherwise, with very many languages, the texts are shuffled
+        chosen = F.broadcast(chosen)
     sample = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).join(
         chosen, "id", "left_semi"
     )
@@ -122,4 +129,5 @@ def language_of(text: str | Column, profiles: dict[str, list[int]]) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
-    return predict(text)
+    # Otherwise Spark works the language out twice where rows are filtered by it.
+    return predict.asNondeterministic()(text)

@@ -102,15 +102,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] | DataFrame, max_epochs: flo
 
 def take_mix(docs: DataFrame, weights: tuple[float, ...] | DataFrame, max_epochs: float = 3.0, seed: int = 0,
              source_col: str = "source", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The mix itself: `docs` with each row as often as `mix` says, and the same columns."""
+    """The mix itself: `docs` with each row as often as `mix` says, and the same columns, whatever
+    their names."""
     chosen = mix(docs, weights, max_epochs, seed, source_col, id_col, text_col).groupBy("doc_id", "text_hash", "source").agg(
-        F.max("copies").alias("_copies")
-    ).where(F.col("_copies") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source").alias("_source"), "_copies"
+        F.max("copies").alias("copies")
+    ).where(F.col("copies") > 0)
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_hash"), F.col(source_col).alias("own_source")
     )
     same = (
-        F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
-        & F.col(source_col).eqNullSafe(F.col("_source"))
+        F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
+        & F.col("own_source").eqNullSafe(F.col("source"))
     )
-    joined = docs.withColumn("_text", F.xxhash64(text_col)).join(chosen, same)
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    return rows.join(chosen, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

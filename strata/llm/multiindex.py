@@ -29,6 +29,8 @@ from strata.operators.components import connected_components
 from strata.session import ensure_checkpoint_dir
 
 BLOCK = 2048
+# Centroids of either half by default: as many as leave about PER_CELL vectors in a cell of the grid.
+LEAST_CENTROIDS, MOST_CENTROIDS, PER_CELL = 16, 128, 200
 STEPS = 100  # in which a reach from 0 to 1 is measured
 LEAST_REACH = 0.35  # costs little in many dimensions and finds links that a sample does not show
 
@@ -133,7 +135,7 @@ def measured_reach(distinct: DataFrame, asked: np.ndarray, books: tuple[np.ndarr
     return max(LEAST_REACH, least_reach(needed, recall))
 
 
-def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float = 0.99, codebook: int = 16,
+def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float = 0.99, codebook: int | None = None,
                     fit_rows: int = 10_000, asked_rows: int = 1000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of `vectors`.
 
@@ -146,7 +148,10 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
     recall: the share of links to find at least; 1 finds all. The reach for it is measured on the links that
     `asked_rows` vectors, those whose ids have the smallest hashes, have with all vectors.
 
-    The codebooks are fitted on `fit_rows` vectors; every vector is indexed. Cells are cut into
+    A link found from either side counts for both of its ends.
+
+    The codebooks of `codebook` centroids each (by default more for larger tables) are fitted on
+    `fit_rows` vectors; every vector is indexed. Cells are cut into
     blocks of bounded size on both sides, so a cell with a large share of all vectors is spread over
     many tasks, and each block returns no more rows than it has vectors.
     """
@@ -162,6 +167,8 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     fitted /= np.linalg.norm(fitted, axis=1)[:, None]
     half = fitted.shape[1] // 2
+    if codebook is None:
+        codebook = min(MOST_CENTROIDS, max(LEAST_CENTROIDS, math.isqrt(distinct.count() // PER_CELL)))
     books = fit_codebook(fitted[:, :half], codebook), fit_codebook(fitted[:, half:], codebook)
     reach = measured_reach(distinct, fitted[:asked_rows], books, least_cosine, recall) if recall < 1 else 1.0
     limit = reach * math.sqrt(2 - 2 * least_cosine)
@@ -178,7 +185,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
 
     kind = distinct.schema["vector"].dataType.simpleString()
     visited = distinct.mapInArrow(visit, f"vector {kind}, node long, weight long, cells array<int>").checkpoint()
-    visits = visited.select("vector", "node", "weight", F.posexplode("cells").alias("turn", "cell"))
+    visits = visited.select("vector", "node", "weight", "cells", F.posexplode("cells").alias("turn", "cell"))
 
     # Blocks per cell: of the vectors that lie in it, and of those that visit it. Bounded by the grid.
     sizes = visits.groupBy("cell").agg(
@@ -187,11 +194,11 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
     placed = visits.join(F.broadcast(sizes), "cell")
     inside = placed.where(F.col("turn") == 0).select(
         "cell", F.pmod(F.xxhash64("node"), "n_inside").alias("a"), F.explode(F.sequence(F.lit(0), F.col("n_asking") - 1)).alias("b"),
-        "node", "weight", "vector",
-    ).toDF("cell", "a", "b", "node", "weight", "vector")  # columns of its own, apart from those of `asking`
+        "node", "weight", "vector", "cells",
+    ).toDF("cell", "a", "b", "node", "weight", "vector", "cells")  # columns of its own, apart from those of `asking`
     asking = placed.select(
         "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_inside").cast("long") - 1)).alias("a"),
-        F.pmod(F.xxhash64("node"), "n_asking").cast("int").alias("b"), "node", "vector",
+        F.pmod(F.xxhash64("node"), "n_asking").cast("int").alias("b"), "node", "weight", "vector", F.col("cells")[0].alias("home"),
     )
 
     def verify(asked: pa.Table, there: pa.Table) -> pa.Table:
@@ -204,9 +211,15 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
         linked = x @ y.T >= least_cosine
         linked |= a[:, None] == b
         links = linked @ there["weight"].to_numpy().astype(np.float64)
+        # Those found there that do not visit the asking vector's cell learn of the link only here.
+        cells = there["cells"].combine_chunks()
+        visits = np.zeros((len(b), len(books[0]) * len(books[1])), dtype=bool)
+        visits[np.repeat(np.arange(len(b)), pa.compute.list_value_length(cells).to_numpy()), cells.flatten().to_numpy()] = True
+        unasked = linked & ~visits[:, asked["home"].to_numpy()].T
+        links = np.concatenate((links, asked["weight"].to_numpy().astype(np.float64) @ unasked))
         nodes = np.concatenate((a, b))
         found = pa.table({
-            "node": nodes, "root": nodes[_roots(linked)], "n_links": np.concatenate((links.astype(np.int64), np.zeros(len(b), np.int64))),
+            "node": nodes, "root": nodes[_roots(linked)], "n_links": links.astype(np.int64),
         })
         return found.filter((found["n_links"].to_numpy() > 0) | (found["node"].to_numpy() != found["root"].to_numpy()))
 

@@ -156,15 +156,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with one row of each group of near-duplicates: the one with the smallest id.
 
-    Rows that repeat id and text count as one document.
+    Rows that repeat id and text count as one document. Columns keep their names, whatever they are.
     """
     found = near_duplicates(docs, shingle, distance, id_col, text_col)
     first = Window.partitionBy("group").orderBy(F.col("doc_id").asc_nulls_last(), "text_hash")
-    chosen = found.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).select(
-        F.struct("doc_id", "text_hash").alias("_chosen")
+    chosen = found.withColumn("n", F.row_number().over(first)).where(F.col("n") == 1).select(
+        F.struct("doc_id", "text_hash").alias("chosen")
     )
     # One key for the join and the window, so that the texts are shuffled once; in a struct, NULL equals NULL.
-    keyed = docs.withColumn("_key", F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash")))
-    once = Window.partitionBy("_chosen").orderBy(F.lit(1))
-    kept = keyed.join(chosen, F.col("_key") == F.col("_chosen"))
-    return kept.withColumn("_n", F.row_number().over(once)).where(F.col("_n") == 1).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash")).alias("key"))
+    once = Window.partitionBy("chosen").orderBy(F.lit(1))
+    kept = rows.join(chosen, F.col("key") == F.col("chosen"))
+    return kept.withColumn("n", F.row_number().over(once)).where(F.col("n") == 1).select("row.*")

@@ -32,7 +32,7 @@ from pyspark.taskcontext import TaskContext
 from strata.llm.recent import Recent
 
 NO_ID = np.iinfo(np.int64).min
-REMEMBERED = 1 << 19
+REMEMBERED = 3 << 18
 
 
 class WordEncoder:

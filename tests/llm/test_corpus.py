@@ -81,6 +81,15 @@ def test_mix_reaches_its_targets(docs, empty):
     assert mixing.mix(empty, (1.0,)).count() == mixing.take_mix(empty, (1.0,)).count() == 0
 
 
+def test_columns_of_any_name_come_through(spark):
+    names = ["doc_id", "text", "source", "copies", "_text", "_copies", "_key", "_n", "n", "key", "row", "chosen", "text_hash", "group", "own_id"]
+    made = [(i, f"words of text {i} " * 9, "s", *range(i, i + 12)) for i in range(20)]
+    table = spark.createDataFrame(made, names)
+    assert sorted(map(tuple, mixing.take_mix(table, (1.0,)).collect())) == made
+    assert set(map(tuple, simhash.drop_near_duplicates(table).collect())) <= set(made)
+    assert mixing.take_mix(table, (1.0,)).columns == simhash.drop_near_duplicates(table).columns == names
+
+
 def test_targets_stop_at_the_limit(spark):
     sources = spark.createDataFrame([("a", 10, 100.0), ("b", 90, 1.0), ("c", 100, 1.0), ("d", 0, 1.0)], "source string, source_size long, weight double")
     assert {r.source: r.target for r in mixing.water_fill(sources).collect()} == {"a": 30.0, "b": 85.0, "c": 85.0, "d": 0.0}
@@ -145,6 +154,12 @@ def test_language_profiles(spark):
     assert language.Classifier(profiles).predict(" 12 !") == language.Classifier({}).predict("word") == ("und", 0.0)
 
 
+def test_texts_are_classified_once(spark):
+    table = spark.createDataFrame([(1, "the cat", "en", "s", 7), (2, "le chat", "fr", "s", 7)], "doc_id long, text string, lang string, source string, n_chars long")
+    plan = corpus_pipeline.known_language(spark, table, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_unlabelled_documents_stay(spark):
     made = [(1, "some words", None), (2, " 12 !", None), (3, None, None), (4, "слово", None)]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(made, "doc_id long, text string, lang string"), "")
@@ -213,8 +228,18 @@ def test_most_links_are_found_in_few_directions(spark):
     made = dice.normal(size=(3000, 4)) @ dice.normal(size=(4, 64))
     units = made / np.linalg.norm(made, axis=1)[:, None]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
-    found = sum(r.n_links for r in multiindex.near_duplicates(table).collect())
-    assert 0.985 <= found / ((units @ units.T >= 0.9).sum() - 3000) <= 1
+    near = (units @ units.T >= 0.9).sum(axis=1) - 1
+    counts = np.array([r.n_links for r in multiindex.near_duplicates(table).sort("vec_id").collect()])
+    assert 0.985 <= counts.sum() / near.sum() <= 1
+    assert counts.sum() % 2 == 0 and (counts <= near).all()  # each link has two ends
+
+
+def test_links_count_for_both_ends(spark):
+    dice = np.random.default_rng(9)
+    made = dice.normal(size=(400, 3)) @ dice.normal(size=(3, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    counts = {r.vec_id: r.n_links for r in multiindex.near_duplicates(table, recall=0.5, codebook=8).collect()}
+    assert sum(counts.values()) % 2 == 0
 
 
 def test_few_links_prove_no_reach():
