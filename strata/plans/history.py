@@ -1,7 +1,8 @@
 """Jobs on the payment and VIP history (SCD type 2), each taking (spark, folder of raw logs).
 
-The stored history is a staged table: a merge writes the complete new history to a fresh
-folder and only then makes it current, so a failed merge leaves the old one readable.
+The stored history is cut into buckets by member: a merge writes the new contents of the buckets it
+touches to a fresh folder and only then makes them current, so a failed merge leaves the old ones
+readable.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.operators import history as H
 from strata.plans import expected_sql as sql
 from strata.plans.integrated import TIERS_DIMENSION_SQL
+from strata.plans.jobs import merge_into_history
 from strata.plans.sources import LAST_DAY, cleansed, history, load_days, scratch_warehouse
 
 # Defaults: the day merged by the merge jobs, the late day, and the as-of date.
@@ -35,7 +37,7 @@ def _merge_in_order(spark: SparkSession, log_dir: str, label: str, last: str, un
     payments, tiers = wh.read_cleansed("payments"), wh.read_cleansed("tiers")
     others = payments.where(F.col("time") != F.lit(last)).select("time").distinct().collect()  # one row per load day
     for day in [*sorted(row["time"] for row in others), last]:
-        wh.history.replace(H.merge_day(wh.history.read(), H.daily_increment(payments, tiers, day), day))
+        merge_into_history(wh, H.daily_increment(payments, tiers, day), day)
     return wh.history.read()
 
 

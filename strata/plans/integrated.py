@@ -39,8 +39,8 @@ def member_vip_bounds(spark: SparkSession, log_dir: str) -> DataFrame:
 def member_wide(spark: SparkSession, log_dir: str) -> DataFrame:
     """Rebuild the wide member table from all days and publish it by website."""
     wh = scratch_warehouse(spark, "member-wide")
-    wh.write_wide(wide(spark, log_dir))
-    return wh.read_wide()
+    wh.wide.replace(wide(spark, log_dir))
+    return wh.wide.read()
 
 
 def member_wide_zero_filled(spark: SparkSession, log_dir: str) -> DataFrame:

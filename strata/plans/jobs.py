@@ -20,12 +20,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions import day_text_to_date
 from strata.operators import history as H
 from strata.operators.cleanse import SPEC_BY_TARGET, SPECS, cleanse, invalid_lines
-from strata.operators.profile import member_wide
+from strata.operators.profile import WIDE_COLUMNS, member_wide
 from strata.plans.marts import publish_from_wide
-from strata.plans.warehouse import HISTORY_SCHEMA, Warehouse, top_payer_schema, wide_schema
-from strata.session import run_together
+from strata.plans.warehouse import Warehouse, top_payer_schema
+from strata.session import ensure_checkpoint_dir, run_together
 from strata.sources.logs import FACT_LOGS, read_log, read_logs
 from strata.sources.tables import of_websites, read_partitioned, write_partitions
 
@@ -82,23 +83,40 @@ def cleanse_day(wh: Warehouse, log_dir: str, day: str) -> DataFrame:
     return out
 
 
+def merge_into_history(wh: Warehouse, increment: DataFrame, day: str) -> None:
+    """Merge one load day's open versions into the stored history.
+
+    Only the buckets of the day's payers are rewritten, and, if the day was merged before, those of
+    the payers it had then. Finding these reads a single column of the others.
+    """
+    increment = increment.persist()
+    try:
+        earlier = wh.history.read().where(F.col("start_time") == F.lit(day_text_to_date(day)))
+        buckets = wh.history.buckets_of(increment.select("uid", "website").unionAll(earlier.select("uid", "website")))
+        wh.history.replace(H.merge_day(wh.history.read(buckets), increment, day), buckets)
+    finally:
+        increment.unpersist()
+
+
 def integrate_day(wh: Warehouse, day: str, compound: bool = False) -> DataFrame:
     """Rebuild the wide table from every cleansed day and merge `day` into the history.
 
     With `compound`, each member's newest total becomes the sum of all its versions at every
-    run, so days must be merged in order and once each.
+    run, so days must be merged in order and once each, and the whole history is rewritten.
     The two writes are independent and run side by side. Returns the history read back.
     """
     t = _cleansed_tables(wh)
 
     def write_wide():
-        wh.write_wide(member_wide(t["members"], t["registrations"], t["payments"], t["ads"], t["sites"], t["tiers"]))
+        wh.wide.replace(member_wide(t["members"], t["registrations"], t["payments"], t["ads"], t["sites"], t["tiers"]))
 
     def merge_history():
         day_payments = t["payments"].where(F.col("time") == F.lit(day))
         increment = H.daily_increment(day_payments, t["tiers"], day)
-        stored = wh.history.read()
-        wh.history.replace(H.merge_day_compound(stored, increment) if compound else H.merge_day(stored, increment, day))
+        if compound:
+            wh.history.replace(H.merge_day_compound(wh.history.read(), increment))
+        else:
+            merge_into_history(wh, increment, day)
 
     run_together([write_wide, merge_history], threads=2)
     return wh.history.read()
@@ -160,7 +178,7 @@ def bulk_load(wh: Warehouse, log_dir: str, wanted: Column | None = None) -> None
     t = _cleansed_tables(wh)
 
     def write_wide():
-        wh.write_wide(member_wide(t["members"], t["registrations"], t["payments"], t["ads"], t["sites"], t["tiers"]))
+        wh.wide.replace(member_wide(t["members"], t["registrations"], t["payments"], t["ads"], t["sites"], t["tiers"]))
 
     def write_history():
         wh.history.replace(H.build_history(t["payments"], t["tiers"]))
@@ -196,38 +214,39 @@ def backfill(
     return wh.history.read()
 
 
-def upsert_wide(wh: Warehouse, day: str) -> DataFrame:
+def members_of_day(tables: dict[str, DataFrame], day: str) -> DataFrame:
+    """The members (uid, website) with a profile, sign-up or payment row of `day`."""
+    keys = [tables[n].where(F.col("time") == F.lit(day)).select("uid", "website") for n in ("members", "registrations", "payments")]
+    return reduce(DataFrame.unionAll, keys).distinct()
+
+
+def upsert_wide(wh: Warehouse, day: str, columns: Sequence[str] = WIDE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Update the stored wide table for one load day, recomputing only touched members.
 
-    Members with a profile, sign-up or payment row of `day` are recomputed from all their
-    days (the facts are narrowed to them by a semi-join first) and replace their stored rows;
-    every other row is carried over unchanged. Only the websites holding a touched member are
-    rewritten. Returns the whole wide table read back.
+    Members with a profile, sign-up or payment row of `day` are recomputed from all their days up to
+    `day` (the facts are narrowed to them by a semi-join first) and replace their stored rows. Only
+    the buckets that hold such members are rewritten; all other files stay as they are. Returns
+    the touched members' rows before and after, with the given columns.
     """
     t = _cleansed_tables(wh)
-    key = ["uid", "website"]
-    touched = None
     for n in ("members", "registrations", "payments"):
-        k = t[n].where(F.col("time") == F.lit(day)).select(*key)
-        touched = k if touched is None else touched.unionByName(k)
-    touched = touched.distinct().withColumnsRenamed({"uid": "_u", "website": "_w"})
-
-    def same_key(df: DataFrame) -> F.Column:
-        return df["uid"].eqNullSafe(touched["_u"]) & df["website"].eqNullSafe(touched["_w"])
+        t[n] = t[n].where(F.col("time") <= F.lit(day))
+    touched = members_of_day(t, day).toDF("touched_uid", "touched_website").persist()
+    same = F.col("uid").eqNullSafe(F.col("touched_uid")) & F.col("website").eqNullSafe(F.col("touched_website"))
 
     def only_touched(df: DataFrame) -> DataFrame:
-        return df.join(touched, same_key(df), "left_semi")
+        return df.join(touched, same, "left_semi")
 
-    fresh = member_wide(
-        only_touched(t["members"]), only_touched(t["registrations"]), only_touched(t["payments"]),
-        t["ads"], t["sites"], t["tiers"],
-    )
-    stored = wh.read_wide()
-    sites = touched.select(F.col("_w").alias("website")).distinct()
-    affected = stored.join(sites, stored["website"].eqNullSafe(sites["website"]), "left_semi")
-    kept = affected.join(touched, same_key(affected), "left_anti")
-    wh.write_wide(kept.unionByName(fresh))
-    return wh.read_wide()
+    try:
+        ensure_checkpoint_dir(wh.spark)
+        fresh = member_wide(*[only_touched(t[n]) for n in ("members", "registrations", "payments")], t["ads"], t["sites"], t["tiers"]).checkpoint()
+        buckets = wh.wide.buckets_of(touched.toDF("uid", "website"))
+        stored = wh.wide.read(buckets)
+        before = only_touched(stored).select(*columns).checkpoint()
+        wh.wide.replace(stored.join(touched, same, "left_anti").unionByName(fresh), buckets)
+    finally:
+        touched.unpersist()
+    return before, fresh.select(*columns)
 
 
 def load_then_rerun(wh: Warehouse, log_dir: str, day: str) -> None:
@@ -270,13 +289,9 @@ def erase_members(wh: Warehouse, members: Sequence[tuple[int | None, str | None]
         return removed
 
     removed = {t: erase(wh.cleansed_path(t), SPEC_BY_TARGET[t].schema, wh.cleansed_partitions(t)) for t in MEMBER_TABLES}
-    removed["member_wide"] = erase(wh.wide_path, wide_schema(), ("website",))
-    current = wh.history.current_folder()
-    for folder in wh.history.folders():
-        gone = erase(folder, HISTORY_SCHEMA, ("website",))
-        if folder == current:
-            removed["history"] = gone
+    keys = named.toDF("uid", "website")
+    removed |= {"member_wide": wh.wide.erase(keys), "history": wh.history.erase(keys)}
     publish_marts(wh)
-    left = {t: wh.read_cleansed(t) for t in MEMBER_TABLES} | {"member_wide": wh.read_wide(), "history": wh.history.read()}
+    left = {t: wh.read_cleansed(t) for t in MEMBER_TABLES} | {"member_wide": wh.wide.read(), "history": wh.history.read()}
     rows = [(name, removed.get(name, 0), table.count()) for name, table in left.items()]
     return spark.createDataFrame(rows, "table_name string, removed long, kept long")

@@ -96,7 +96,7 @@ def publish_from_wide(wh: Warehouse) -> DataFrame:
     counts come from one aggregate, which is kept too and split by dimension for the writes.
     Returns the counts read back from the marts, in long form.
     """
-    source = M.mart_input(wh.read_wide()).persist()
+    source = M.mart_input(wh.wide.read()).persist()
     try:
         report = M.count_report(source).persist()
         try:
@@ -127,7 +127,7 @@ def publish_from_wide(wh: Warehouse) -> DataFrame:
 def publish_marts(spark: SparkSession, log_dir: str) -> DataFrame:
     """Store the wide table, then publish all seven marts from it; returns the six counts."""
     wh = scratch_warehouse(spark, "marts")
-    wh.write_wide(wide(spark, log_dir))
+    wh.wide.replace(wide(spark, log_dir))
     return publish_from_wide(wh)
 
 

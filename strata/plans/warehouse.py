@@ -4,8 +4,8 @@ Layout under one root folder on shared storage:
 
     cleansed/<table>     facts partitioned by (time, website); dimensions by website
     quarantine/lines     invalid raw lines, partitioned by (log, log_day)
-    integrated/member_wide   partitioned by website
-    integrated/history       staged table: replaced only from a complete copy
+    integrated/member_wide   cut into buckets by member, each replaced on its own
+    integrated/history       likewise
     marts/<mart>             partitioned by website
     _steps                   completed (day, step) pairs of the daily jobs
 """
@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from strata.operators.cleanse import SPEC_BY_TARGET
 from strata.sources.logs import DIMENSION_LOGS
-from strata.sources.tables import StagedTable, StepLog, read_partitioned, write_partitions
+from strata.sources.buckets import BucketedTable
+from strata.sources.tables import StepLog, read_partitioned, write_partitions
 
 _S, _I, _D, _L = T.StringType(), T.IntegerType(), T.DecimalType(20, 4), T.LongType()
 
@@ -62,12 +63,16 @@ def top_payer_schema() -> T.StructType:
 
 
 class Warehouse:
-    """Paths and typed read/write of every table, rooted at one shared folder."""
+    """Paths and typed read/write of every table, rooted at one shared folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    member_buckets: into how many buckets a new warehouse cuts the tables kept per member.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, member_buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._history = StagedTable(spark, f"{self.root}/integrated/history", HISTORY_SCHEMA)
+        self.history = BucketedTable(spark, f"{self.root}/integrated/history", HISTORY_SCHEMA, buckets=member_buckets)
+        self.wide = BucketedTable(spark, f"{self.root}/integrated/member_wide", wide_schema(), buckets=member_buckets)
 
     # cleansed layer
     def cleansed_path(self, target: str) -> str:
@@ -107,21 +112,6 @@ class Warehouse:
     def read_quarantine(self) -> DataFrame:
         return read_partitioned(self.spark, self.quarantine_path, QUARANTINE_SCHEMA, ("log", "log_day"))
 
-    # integrated layer
-    @property
-    def wide_path(self) -> str:
-        return f"{self.root}/integrated/member_wide"
-
-    def write_wide(self, df: DataFrame) -> None:
-        write_partitions(df, self.wide_path, ("website",))
-
-    def read_wide(self) -> DataFrame:
-        return read_partitioned(self.spark, self.wide_path, wide_schema(), ("website",))
-
-    @property
-    def history(self) -> StagedTable:
-        return self._history
-
     # payment facts
     def write_payment_facts(self, df: DataFrame) -> None:
         write_partitions(df, f"{self.root}/integrated/payment_facts", ("time", "website"))

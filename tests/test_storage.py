@@ -104,7 +104,7 @@ def test_erased_members_are_in_no_stored_table_or_version(spark, wh):
     t["bindings"] = table(spark, "bindings", [(2, "u", "o", "n", "1", None, "2024-01-01 00:00:00", 1, "20240101", "webA")])
     for name, rows_of in t.items():
         wh.write_cleansed(name, rows_of)
-    wh.write_wide(member_wide(*[t[n] for n in ("members", "registrations", "payments", "ads", "sites", "tiers")]))
+    wh.wide.replace(member_wide(*[t[n] for n in ("members", "registrations", "payments", "ads", "sites", "tiers")]))
     for _ in range(2):
         wh.history.replace(build_history(t["payments"], t["tiers"]))
     jobs.publish_marts(wh)
@@ -114,8 +114,8 @@ def test_erased_members_are_in_no_stored_table_or_version(spark, wh):
     assert {r.table_name: (r.removed, r.kept) for r in found.collect()} == {
         "members": (2, 3), "registrations": (2, 2), "payments": (4, 2), "bindings": (0, 1), "member_wide": (2, 3), "history": (4, 1),
     }
-    assert len(wh.history.folders()) == 2
-    for folder in [*wh.history.folders(), wh.wide_path, *map(wh.cleansed_path, jobs.MEMBER_TABLES)]:
-        assert spark.read.option("mergeSchema", "true").parquet(folder).where("uid = 1").count() == 0
+    assert len(wh.history.folders()) == 3  # two versions and the one without the members
+    for folder in [*wh.history.folders(), *wh.wide.folders(), *map(wh.cleansed_path, jobs.MEMBER_TABLES)]:
+        assert spark.read.schema("uid int").parquet(folder).where("uid = 1").count() == 0
     top = wh.read_mart("topmemberpay", top_payer_schema())
     assert {(r.uid, r.website) for r in top.collect()} == {(2, "webA"), (3, "webA"), (4, "webA")}
