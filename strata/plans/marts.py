@@ -5,16 +5,19 @@ Every mart is computed from the wide member table and replaces the websites it c
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import changes as C
 from strata.operators import marts as M
 from strata.plans.integrated import on_wide
 from strata.plans.sources import scratch_warehouse, wide
 from strata.plans.warehouse import Warehouse, count_schema, top_payer_schema
-from strata.session import run_together
+from strata.session import ensure_checkpoint_dir, run_together
 
 
 def _count_mart(spark: SparkSession, log_dir: str, dimension: str) -> DataFrame:
@@ -100,30 +103,64 @@ def publish_from_wide(wh: Warehouse) -> DataFrame:
     try:
         report = M.count_report(source).persist()
         try:
-            def write_count(dim: str):
-                counts = report.where(F.col("dimension") == F.lit(dim)).select(
-                    F.col("value").alias(dim), "num", "website"
-                )
-                return lambda: wh.write_mart(M.COUNT_MART[dim], counts)
-
             report.count()  # fill the kept report once, before the writes share it
-            run_together(
-                [write_count(d) for d in M.COUNT_DIMENSIONS]
-                + [lambda: wh.write_mart("topmemberpay", M.rank_payers(source))]
-            )
+            run_together([*_count_writes(wh, report), lambda: wh.write_mart("topmemberpay", M.rank_payers(source))])
         finally:
             report.unpersist()
     finally:
         source.unpersist()
+    return stored_counts(wh)
+
+
+def _count_writes(wh: Warehouse, report: DataFrame, dimensions=M.COUNT_DIMENSIONS) -> list[Callable[[], None]]:
+    """One write per count mart, from head counts in long form."""
+
+    def write(dim: str) -> Callable[[], None]:
+        counts = report.where(F.col("dimension") == F.lit(dim)).select(F.col("value").alias(dim), "num", "website")
+        return lambda: wh.write_mart(M.COUNT_MART[dim], counts)
+
+    return [write(d) for d in dimensions]
+
+
+def stored_counts(wh: Warehouse) -> DataFrame:
+    """The six count marts in long form (dimension, value, num, website)."""
     parts = [
-        wh.read_mart(M.COUNT_MART[d], count_schema(d)).select(
-            F.lit(d).alias("dimension"), F.col(d).alias("value"), "num", "website"
-        )
+        wh.read_mart(M.COUNT_MART[d], count_schema(d)).select(F.lit(d).alias("dimension"), F.col(d).alias("value"), "num", "website")
         for d in M.COUNT_DIMENSIONS
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def update_counts(wh: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Bring the six count marts up to date from the changed members' wide rows before and after.
+
+    Marts that no change concerns are left alone. If a run stops between the writes of two marts, publish
+    all anew (`publish_from_wide`). Returns the groups that gained or lost members, with their new size.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    changes = C.head_count_changes(before, after).checkpoint()
+    concerned = [row[0] for row in changes.select("dimension").distinct().collect()]
+    counts = C.apply_changes(stored_counts(wh), changes).checkpoint()
+    run_together(_count_writes(wh, counts, concerned))
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("dimension", "value", "website")]
+    return changes.alias("a").join(counts.alias("b"), reduce(and_, same), "left").select(
+        "a.dimension", "a.value", "a.joined", "a.departed", F.coalesce("b.num", F.lit(0).cast("long")).alias("num"), "a.website"
+    )
+
+
+def update_top_payers(wh: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Bring the top-payer mart up to date from the changed members' wide rows before and after; the
+    whole wide table is read only for groups whose stored candidates have run out. Returns the
+    members whose place changed."""
+    ensure_checkpoint_dir(wh.spark)
+    old = wh.read_mart("topmemberpay", top_payer_schema()).checkpoint()
+    stored = wh.payer_candidates.read() if wh.payer_candidates.exists() else None
+    candidates = wh.payer_candidates.replace(C.update_candidates(stored, before, after, wh.wide.read()))
+    new = M.rank_payers(candidates).checkpoint()
+    wh.write_mart("topmemberpay", new)
+    return C.ranking_moves(old, new, after)
+
+
 def publish_marts(spark: SparkSession, log_dir: str) -> DataFrame:
     """Store the wide table, then publish all seven marts from it; returns the six counts."""
     wh = scratch_warehouse(spark, "marts")

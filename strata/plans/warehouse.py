@@ -62,6 +62,15 @@ def top_payer_schema() -> T.StructType:
     return _schema([(c, _I if c in ints else _D if c == "paymoney" else _S) for c in TOP_PAYER_COLUMNS])
 
 
+def candidate_schema() -> T.StructType:
+    """Candidates for the top payers, each with the place up to which its group's list is whole."""
+    from strata.operators.marts import MART_INPUT_COLUMNS
+
+    wide = wide_schema()
+    last = _schema([("a", T.BooleanType()), ("b", _D), ("c", T.BooleanType()), ("d", _I)])
+    return T.StructType([*(wide[c] for c in MART_INPUT_COLUMNS), T.StructField("last", last, True)])
+
+
 class Warehouse:
     """Paths and typed read/write of every table, rooted at one shared folder.
 
@@ -72,6 +81,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.history = BucketedTable(spark, f"{self.root}/integrated/history", HISTORY_SCHEMA, buckets=member_buckets)
+        # Few rows per website and member level, always replaced together.
+        self.payer_candidates = BucketedTable(spark, f"{self.root}/integrated/payer_candidates", candidate_schema(), ("website", "memberlevel"), 1)
         self.wide = BucketedTable(spark, f"{self.root}/integrated/member_wide", wide_schema(), buckets=member_buckets)
 
     # cleansed layer
