@@ -211,6 +211,10 @@ def invalid_lines(logs: DataFrame) -> DataFrame:
     return flagged_lines(logs).where(~F.col("valid")).select("log", "line_no", "log_day", "line")
 
 
+# Text that is a number, whole or not.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def quality_report(logs: DataFrame) -> DataFrame:
     """Per (log, log_day): lines, valid, invalid, repeated, no_website, zero_uid, bad_uid.
 
@@ -229,7 +233,7 @@ def quality_report(logs: DataFrame) -> DataFrame:
     v = F.col("valid")
     n = F.col("n")
     zero_uid = uid_logs & (F.col("uid_text").isNull() | (F.col("uid_text") == ""))
-    bad_uid = uid_logs & ~zero_uid & F.col("uid_text").try_cast("int").isNull()
+    bad_uid = uid_logs & ~zero_uid & ~F.trim("uid_text").rlike(NUMBER)
     no_site = F.col("dn").isNull() | (F.col("dn") == "")
 
     def count_if(cond: Column) -> Column:

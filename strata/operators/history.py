@@ -99,9 +99,9 @@ def merge_days(history: DataFrame, increments: DataFrame, days: list[str]) -> Da
     return _remerge(history, increments, [day_text_to_date(d) for d in days])
 
 
-def day_increments(payments: DataFrame, tiers: DataFrame, days: list[str]) -> DataFrame:
-    """The open versions of several load days, one per matched payer and day."""
-    d = matched_day_totals(payments.where(F.col("time").isin(*days)), tiers)
+def day_increments(payments: DataFrame, tiers: DataFrame, days: list[str] | None = None) -> DataFrame:
+    """The open versions of several load days (default: all), one per matched payer and day."""
+    d = matched_day_totals(payments if days is None else payments.where(F.col("time").isin(*days)), tiers)
     return d.select(
         "uid", "paymoney", "vip_level", day_to_date(F.col("time")).alias("start_time"),
         F.lit(OPEN_END).alias("end_time"), "website",

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import TOTAL_TYPE, amount
+from strata.functions import OPEN_END, TOTAL_TYPE, amount, day_to_date
 
 MEMBER_KEY = ("uid", "website")
 
@@ -52,6 +52,24 @@ def latest_members(members: DataFrame) -> DataFrame:
     return greatest_row(members, MEMBER_KEY, ["time"])
 
 
+def profile_versions(members: DataFrame) -> DataFrame:
+    """Every member's profile as dated versions.
+
+    A member's profile on a load day is its greatest row up to that day. Equal neighbouring days are
+    one version, from `start_time` to before `end_time`; the newest one is open. A window holds one
+    row per member and day with a profile line, so its size is bounded by the calendar.
+    """
+    daily = greatest_row(members, [*MEMBER_KEY, "time"], [])
+    content = [c for c in members.columns if c not in (*MEMBER_KEY, "time")]
+    days = Window.partitionBy(*MEMBER_KEY).orderBy("time")
+    profile = F.struct(*content)
+    starts = daily.withColumn("same", F.lag(profile).over(days).eqNullSafe(profile)).where(~F.col("same"))
+    start = day_to_date(F.col("time"))
+    return starts.select(
+        "uid", *content, start.alias("start_time"), F.lead(start, 1, OPEN_END).over(days).alias("end_time"), "website"
+    )
+
+
 def latest_registrations(registrations: DataFrame) -> DataFrame:
     """One sign-up per member, `createtime` renamed `reg_createtime` and `websiteid` `siteid`."""
     g = greatest_row(registrations, MEMBER_KEY, ["time"])

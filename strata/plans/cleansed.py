@@ -147,7 +147,7 @@ SELECT log, log_day,
   sum(CASE WHEN valid THEN n - 1 ELSE 0 END)::BIGINT AS repeated,
   sum(CASE WHEN valid AND (dn IS NULL OR dn = '') THEN n ELSE 0 END)::BIGINT AS no_website,
   sum(CASE WHEN valid AND has_uid AND (uid_text IS NULL OR uid_text = '') THEN n ELSE 0 END)::BIGINT AS zero_uid,
-  sum(CASE WHEN valid AND has_uid AND uid_text <> '' AND TRY_CAST(uid_text AS INTEGER) IS NULL THEN n ELSE 0 END)::BIGINT AS bad_uid
+  sum(CASE WHEN valid AND has_uid AND uid_text <> '' AND NOT regexp_full_match(trim(uid_text), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN n ELSE 0 END)::BIGINT AS bad_uid
 FROM h GROUP BY log, log_day
 """
 REPEATED_PAYMENT_LINES_SQL = f"""

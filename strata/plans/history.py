@@ -15,6 +15,7 @@ from strata.plans import expected_sql as sql
 from strata.plans.integrated import TIERS_DIMENSION_SQL
 from strata.plans.jobs import merge_into_history
 from strata.plans.sources import LAST_DAY, cleansed, history, load_days, scratch_warehouse
+from strata.session import ensure_checkpoint_dir
 
 # Defaults: the day merged by the merge jobs, the late day, and the as-of date.
 MERGE_DAY = LAST_DAY
@@ -32,12 +33,13 @@ def _merge_in_order(spark: SparkSession, log_dir: str, label: str, last: str, un
     others; days after `until` are left out. The days are those that the payments have."""
     wh = scratch_warehouse(spark, label)
     payments = cleansed(spark, log_dir, "payments")
-    wh.write_cleansed("payments", payments if until is None else payments.where(F.col("time") <= F.lit(until)))
-    wh.write_cleansed("tiers", cleansed(spark, log_dir, "tiers"))
-    payments, tiers = wh.read_cleansed("payments"), wh.read_cleansed("tiers")
-    others = payments.where(F.col("time") != F.lit(last)).select("time").distinct().collect()  # one row per load day
-    for day in [*sorted(row["time"] for row in others), last]:
-        merge_into_history(wh, H.daily_increment(payments, tiers, day), day)
+    if until is not None:
+        payments = payments.where(F.col("time") <= F.lit(until))
+    ensure_checkpoint_dir(spark)
+    increments = H.day_increments(payments, cleansed(spark, log_dir, "tiers")).checkpoint()
+    starts = {row["start_time"].replace("-", ""): row["start_time"] for row in increments.select("start_time").distinct().collect()}
+    for day in [*sorted(starts.keys() - {last}), last]:
+        merge_into_history(wh, increments.where(F.col("start_time") == F.lit(starts.get(day))), day)
     return wh.history.read()
 
 

@@ -21,6 +21,13 @@ def latest_member_profile(spark: SparkSession, log_dir: str) -> DataFrame:
     return P.latest_members(cleansed(spark, log_dir, "members"))
 
 
+def member_profile_history(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Every member's profile as dated versions, stored by website: what was known of it on any day."""
+    wh = scratch_warehouse(spark, "profile-history")
+    wh.write_profile_history(P.profile_versions(cleansed(spark, log_dir, "members")))
+    return wh.read_profile_history()
+
+
 def latest_registration(spark: SparkSession, log_dir: str) -> DataFrame:
     """One sign-up per member, with `reg_createtime` and `siteid` renamed."""
     return P.latest_registrations(cleansed(spark, log_dir, "registrations"))
@@ -109,6 +116,17 @@ SITES_DIMENSION_SQL = _greatest("sites", _rest("sites", first=(), key=("siteid",
 TIERS_DIMENSION_SQL = _greatest("tiers", _rest("tiers", first=(), key=("vip_id", "website")), ("vip_id", "website"))
 
 LATEST_MEMBER_PROFILE_SQL = f"{sql.with_cleansed('members')} {LATEST_MEMBERS_SQL}"
+_START = "substr(time, 1, 4) || '-' || substr(time, 5, 2) || '-' || substr(time, 7, 2)"
+MEMBER_PROFILE_HISTORY_SQL = f"""{sql.with_cleansed('members')},
+daily AS ({_greatest('members', _rest('members', first=(), key=('uid', 'website', 'time')), ('uid', 'website', 'time'))}),
+compared AS (
+  SELECT *, row_number() OVER w > 1 AND lag(struct_pack(p := [{', '.join(f'{c}::VARCHAR' for c in _rest('members', first=(), key=('uid', 'website', 'time')))}])) OVER w
+    IS NOT DISTINCT FROM struct_pack(p := [{', '.join(f'{c}::VARCHAR' for c in _rest('members', first=(), key=('uid', 'website', 'time')))}]) AS same
+  FROM daily WINDOW w AS (PARTITION BY uid, website ORDER BY time)
+)
+SELECT uid, {', '.join(c for c in SPEC_BY_TARGET['members'].output_columns if c not in ('uid', 'website', 'time'))}, {_START} AS start_time,
+  coalesce(lead({_START}) OVER (PARTITION BY uid, website ORDER BY time), '9999-12-31') AS end_time, website
+FROM compared WHERE NOT same"""
 LATEST_REGISTRATION_SQL = f"{sql.with_cleansed('registrations')} {LATEST_REGISTRATIONS_SQL}"
 LIFETIME_PAYMENT_SQL = f"""{sql.with_cleansed('payments')}
 SELECT uid, website, count(*)::BIGINT AS payments, sum({sql.amount()})::DECIMAL(20,4) AS paymoney

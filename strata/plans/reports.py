@@ -18,7 +18,7 @@ from strata.plans.integrated import (
     TIERS_DIMENSION_SQL,
     on_wide,
 )
-from strata.plans.sources import cleansed, history, wide
+from strata.plans.sources import cleansed, history, scratch_warehouse, wide
 
 
 def _c(spark: SparkSession, log_dir: str, target: str) -> DataFrame:
@@ -30,6 +30,14 @@ def daily_website_revenue(spark: SparkSession, log_dir: str) -> DataFrame:
     return R.daily_revenue(_c(spark, log_dir, "payments"))
 
 
+def payer_reach(spark: SparkSession, log_dir: str) -> DataFrame:
+    """How many different members paid on each website in any span of load days, estimated from one
+    stored summary per day and website; the payments are read once, to make these."""
+    wh = scratch_warehouse(spark, "payer-reach")
+    wh.write_payer_summaries(S.payer_summaries(_c(spark, log_dir, "payments")))
+    return S.payer_reach(wh.read_payer_summaries())
+
+
 def ad_conversion(spark: SparkSession, log_dir: str) -> DataFrame:
     """Members, paying members and revenue per ad."""
     return M.conversion(wide(spark, log_dir), "website", "ad_id", "adname")

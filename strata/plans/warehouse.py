@@ -33,6 +33,7 @@ def _schema(pairs) -> T.StructType:
 HISTORY_SCHEMA = _schema(
     [("uid", _I), ("paymoney", _D), ("vip_level", _S), ("start_time", _S), ("end_time", _S), ("website", _S)]
 )
+SUMMARY_SCHEMA = _schema([("website", _S), ("payers", T.BinaryType()), ("time", _S)])
 QUARANTINE_SCHEMA = _schema([("log", _S), ("line_no", _L), ("log_day", _S), ("line", _S)])
 
 _WIDE_INTS = {"uid", "ad_id", "siteid", "site_delete", "vip_id"}
@@ -44,6 +45,11 @@ def wide_schema() -> T.StructType:
     return _schema([(c, _I if c in _WIDE_INTS else _D if c == "paymoney" else _S) for c in WIDE_COLUMNS])
 
 
+def profile_schema() -> T.StructType:
+    profile = [(f.name, f.dataType) for f in SPEC_BY_TARGET["members"].schema if f.name not in ("time", "website")]
+    return _schema([*profile, ("start_time", _S), ("end_time", _S), ("website", _S)])
+
+
 def payment_schema() -> T.StructType:
     from strata.operators.payments import PAYMENT_COLUMNS
 
@@ -130,6 +136,21 @@ class Warehouse:
     def read_payment_facts(self) -> DataFrame:
         return read_partitioned(self.spark, f"{self.root}/integrated/payment_facts", payment_schema(), ("time", "website"))
 
+    # summaries of payers
+    def write_payer_summaries(self, df: DataFrame) -> None:
+        write_partitions(df, f"{self.root}/integrated/payer_summaries", ("time",))
+
+    def read_payer_summaries(self) -> DataFrame:
+        return read_partitioned(self.spark, f"{self.root}/integrated/payer_summaries", SUMMARY_SCHEMA, ("time",))
+
+    # profile versions
+    def write_profile_history(self, df: DataFrame) -> None:
+        """Replace the whole profile history."""
+        write_partitions(df, f"{self.root}/integrated/profile_history", ("website",), replacing=F.lit(True))
+
+    def read_profile_history(self) -> DataFrame:
+        return read_partitioned(self.spark, f"{self.root}/integrated/profile_history", profile_schema(), ("website",))
+
     # marts
     def mart_path(self, mart: str) -> str:
         return f"{self.root}/marts/{mart}"

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import example
 from pyspark.sql import functions as F
-from helpers import rows
+from helpers import rows, table
 
 from strata.operators import profile as P
 from strata.operators.marts import count_by, count_report, presentation_order, rank_payers
@@ -83,3 +83,15 @@ def test_presentation_order(spark):
     top = rank_payers(_wide(spark)).withColumn("memberlevel", F.when(F.col("uid") == 2, "10").otherwise("2"))
     got = [(r.memberlevel, r.rownum, r.website) for r in presentation_order(top).collect()]
     assert got == [("10", 2, "webA"), ("2", 1, "webA"), ("2", 1, "webB"), ("2", 3, "webA")]
+
+
+def test_profile_versions_follow_changes(spark):
+    lines = [
+        example.member(1, "webA", 1, "20240101"), example.member(1, "webA", 1, "20240102"), example.member(1, "webA", 2, "20240104"),
+        example.member(1, "webA", 2, "20240104"), example.member(1, "webA", 1, "20240106"), example.member(None, None, None, "20240103"),
+    ]
+    found = rows(P.profile_versions(table(spark, "members", lines)), "uid", "ad_id", "start_time", "end_time", "website")
+    assert found == [
+        (None, None, "2024-01-03", "9999-12-31", None),
+        (1, 1, "2024-01-01", "2024-01-04", "webA"), (1, 1, "2024-01-06", "9999-12-31", "webA"), (1, 2, "2024-01-04", "2024-01-06", "webA"),
+    ]

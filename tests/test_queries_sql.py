@@ -36,6 +36,7 @@ PAIRS = {
     "read_day_payments": (cleansed.read_day_payments, cleansed.DAY_PAYMENTS_SQL),
     "compact_partitions": (cleansed.compact_partitions, cleansed.CLEAN_PAYMENTS_SQL),
     "latest_member_profile": (integrated.latest_member_profile, integrated.LATEST_MEMBER_PROFILE_SQL),
+    "member_profile_history": (integrated.member_profile_history, integrated.MEMBER_PROFILE_HISTORY_SQL),
     "latest_registration": (integrated.latest_registration, integrated.LATEST_REGISTRATION_SQL),
     "lifetime_payment": (integrated.lifetime_payment, integrated.LIFETIME_PAYMENT_SQL),
     "member_vip_bounds": (integrated.member_vip_bounds, integrated.MEMBER_VIP_BOUNDS_SQL),

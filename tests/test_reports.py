@@ -116,3 +116,17 @@ def test_ranking_splits_a_hot_group_and_stays_exact(spark):
     w = Window.partitionBy("website", "memberlevel").orderBy(*order)
     want = {(r.uid, r.website): r.rownum for r in df.withColumn("rownum", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_payer_reach_is_near_the_exact_count(spark, small_dir):
+    from strata.plans import reports
+    from strata.plans.sources import cleansed
+
+    payers = {}
+    for r in cleansed(spark, small_dir, "payments").select("website", "time", "uid").distinct().collect():
+        payers.setdefault(r.website, {}).setdefault(r.time, set()).add(r.uid)
+    found = {(r.website, r.first_day, r.last_day): r.payers_estimate for r in reports.payer_reach(spark, small_dir).collect()}
+    assert found.keys() == {(w, a, b) for w, days in payers.items() for a in days for b in days if a <= b}
+    for (site, first, last), estimate in found.items():
+        exact = len(set().union(*(ids for day, ids in payers[site].items() if first <= day <= last)) - {None})
+        assert abs(estimate - exact) <= 0.05 * exact
