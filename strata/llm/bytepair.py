@@ -61,6 +61,8 @@ class Codec:
         for token in self.vocabulary:
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
+        self.longest = max(map(len, self.vocabulary), default=1)
+        self.window = 4 * self.longest
         # The longest token that each token begins with, other than itself.
         self.shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in self.vocabulary), None) for t in self.vocabulary}
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
@@ -101,13 +103,32 @@ class Codec:
             self.pairs.put((left, right), known)
         return known
 
+    def _ahead(self, word: str, start: int) -> Iterator[tuple[int, str]]:
+        """The longest tokens from `start` on, each as the second of a pair. The automaton reads all that
+        it is given at every call, so a long word is handed to it in pieces."""
+        if len(word) <= self.window:
+            return self.automaton.iter_long(word, start)
+        return self._in_pieces(word, start)
+
+    def _in_pieces(self, word: str, start: int) -> Iterator[tuple[int, str]]:
+        while start < len(word):
+            piece = word[start : start + self.window]
+            last = len(piece) - self.longest if start + len(piece) < len(word) else len(piece)
+            at = 0
+            for end, token in self.automaton.iter_long(piece):
+                if at > last:  # the piece may end inside a longer token
+                    break
+                at = end + 1
+                yield end, token
+            start += at
+
     def tokens(self, word: str) -> list[str]:
         """The tokens of one word, written in the vocabulary's characters."""
         if word in self.vocabulary:
             return [word]
         laid: list[str] = []
         given_up: set[int] = set()
-        at, moved, ahead = 0, False, self.automaton.iter_long(word)
+        at, moved, ahead = 0, False, self._ahead(word, 0)
         token = next(ahead)[1]
         last, known = "", self.pairs.get
         while True:
@@ -119,7 +140,7 @@ class Codec:
                 if end == len(word):
                     return laid
                 if moved:
-                    ahead, moved = self.automaton.iter_long(word, end), False
+                    ahead, moved = self._ahead(word, end), False
                 at, token = end, next(ahead)[1]
                 continue
             moved = True

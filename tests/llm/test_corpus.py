@@ -178,6 +178,26 @@ def test_byte_pairs_equal_the_library():
         assert codec.decode(ids) == text
 
 
+def test_long_words_take_time_in_proportion():
+    import time
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    codec, library = bytepair.Codec(path), Tokenizer.from_file(path)
+    dice = random.Random(3)
+    mixed = "".join(dice.choices("abcdeé日", k=20_000))
+    assert codec.encode(mixed).tolist() == library.encode(mixed, add_special_tokens=False).ids
+
+    def seconds(n):
+        start = time.process_time()
+        assert codec.encode("ab" * n + "c").tolist() == library.encode("ab" * n + "c", add_special_tokens=False).ids
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(200_000) < 12 * seconds(50_000) + 0.5
+
+
 def test_words_equal_the_library():
     from tokenizers import Tokenizer
 
