@@ -6,6 +6,7 @@ from helpers import log_lines, rows
 from pyspark.sql import functions as F
 
 from strata.functions import amount, int_field, mask_name, mask_phone, reg_source_name
+from strata.functions.json_lines import valid_objects
 from strata.operators.cleanse import ADS, MEMBERS, PAYMENTS, REGISTRATIONS, cleanse, invalid_lines, quality_report
 
 # Made-up broken lines of the kinds a collector can deliver.
@@ -92,3 +93,20 @@ def test_numbers_keep_their_exact_value(spark):
     ]
     got = rows(cleanse(log_lines(spark, lines), PAYMENTS), "uid", "paymoney")
     assert got == [(None, None), (2, "0.0001"), (3, "30.0"), (4, "30"), (5, "1.50E1"), (10, "12345678.9")]
+
+
+def test_values_keep_the_text_they_were_written_with(spark):
+    cases = [
+        ('{"a":{"b":1,  "a":2, "a":3.50},"n":12.50}', '{"b":1,  "a":2, "a":3.50}', "12.5"),
+        ('{"a":0.1e-3,"n":12345678901234567890.12}', "0.0001", "12345678901234567890.12"),
+        ('{"a":"0.1e-3","n":30.00}', "0.1e-3", "30.0"),
+        ('{"a":[1, "x\\"}"] ,"n":1e400}', '[1, "x\\"}"]', "1e400"),
+        ('{"\\u0061":{"x" : {}},"n":10000000.50,"z":"k\\\\"}', '{"x" : {}}', "10000000.5"),
+        ('{"a":"p","a":{"q": 1},"n":{"q": 1},"n":"s"}', '{"q": 1}', "s"),
+        ('{"x":{"a":{"y": 2}},"n":0.00012}', None, "0.00012"),
+        ('{ "a" : [ ] , "n" : null }', "[ ]", None),
+        ("{}", None, None),
+    ]
+    lines = spark.createDataFrame([(line,) for line, _, _ in cases], "line string")
+    got = {r.line: (r.obj.a, r.obj.n) for r in valid_objects(lines, ["a", "n"]).collect()}
+    assert got == {line: (a, n) for line, a, n in cases}
