@@ -82,6 +82,14 @@ class BucketedTable:
         """The folders of all stored versions, superseded ones included."""
         return [f"{self.root}/{name}" for name in self._names(self.root) if name.startswith("v-")]
 
+    def current_buckets(self) -> dict[str, list[int]]:
+        """The folders that hold current versions, each with its current buckets."""
+        held: dict[str, list[int]] = {}
+        for bucket, name in enumerate(self._current()[1]):
+            if name:
+                held.setdefault(f"{self.root}/{name}", []).append(bucket)
+        return held
+
     def exists(self) -> bool:
         return self._current()[0] > 0
 

@@ -11,12 +11,13 @@ import os
 import duckdb
 import pytest
 
-from strata.plans import cleansed, daily, history, integrated, marts, models, reports, steps
+from strata.plans import catalog, cleansed, daily, history, integrated, marts, models, reports, steps
 
 PAIRS = {
     "all_member_reports": (marts.all_member_reports, marts.ALL_MEMBER_REPORTS_SQL),
     "payment_wide": (integrated.payment_wide, integrated.PAYMENT_WIDE_SQL),
     "person_value": (reports.person_value, reports.PERSON_VALUE_SQL),
+    "warehouse_catalog": (catalog.warehouse_catalog, catalog.WAREHOUSE_CATALOG_SQL),
     "reconcile_layers": (daily.reconcile_layers, daily.RECONCILE_LAYERS_SQL),
     "erase_members": (daily.erase_members, daily.ERASE_MEMBERS_SQL),
     "payer_retention": (reports.payer_retention, reports.PAYER_RETENTION_SQL),
