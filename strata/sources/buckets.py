@@ -125,6 +125,19 @@ class BucketedTable:
                     self._files().delete(self._path(f"{self.root}/{old}/{BUCKET}={b}"), True)
         return self.read()
 
+    def upsert(self, rows: DataFrame, row_key: Sequence[str]) -> None:
+        """Insert `rows`, or replace those with the same `row_key` (NULL equals NULL), which holds the
+        table's key; only the buckets of `rows` are read and written."""
+        buckets = self.buckets_of(rows)
+        if not buckets:
+            return
+        new = rows.select(*[F.col(k).alias(f"new_{k}") for k in row_key])
+        same = F.lit(True)
+        for k in row_key:
+            same &= F.col(k).eqNullSafe(F.col(f"new_{k}"))
+        kept = self.read(buckets).join(new, same, "left_anti")
+        self.replace(kept.unionByName(rows.select(*self.schema.names)), buckets)
+
     def erase(self, keys: DataFrame) -> int:
         """Delete the rows of the given keys (NULL equals NULL) from the table and from all its older
         versions; returns how many the table held."""
