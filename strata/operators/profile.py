@@ -199,9 +199,27 @@ def member_wide(
     variant where non-payers total 0, the sign-up's site id survives without a matching site,
     and vip_id is the greatest over all payments with that tier's attributes.
     """
+    return join_member_sides(*member_sides(members, registrations, payments, tiers), ads, sites, tiers, zero_filled)
+
+
+def member_sides(
+    members: DataFrame, registrations: DataFrame, payments: DataFrame, tiers: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the wide table joins by member, one row per member each: profile, sign-up, payments."""
     profile = latest_members(members).drop("birthday", "email", "paymoney")
-    reg = latest_registrations(registrations)
-    pay = payer_summary(payments, tiers)
+    return profile, latest_registrations(registrations), payer_summary(payments, tiers)
+
+
+def join_member_sides(
+    profile: DataFrame,
+    reg: DataFrame,
+    pay: DataFrame,
+    ads: DataFrame,
+    sites: DataFrame,
+    tiers: DataFrame,
+    zero_filled: bool = False,
+) -> DataFrame:
+    """The wide table from its `member_sides` and the dimensions."""
     # Member-keyed sides grow with the data: join them by sort-merge on the (uid, website)
     # partitioning their aggregates already have, never by broadcast.
     wide = profile.join(reg.where(F.col("website").isNotNull()).hint("merge"), list(MEMBER_KEY), "left").join(

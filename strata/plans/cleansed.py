@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from strata.operators.cleanse import CONTACT_COLUMNS, SPEC_BY_TARGET, invalid_lines, quality_report, repeated_lines
 from strata.plans import expected_sql as sql
 from strata.plans.sources import cleansed, scratch_warehouse
-from strata.sources.logs import ALL_LOGS, read_log, read_logs
+from strata.session import fresh_dir
+from strata.sources.log_days import LogDays
+from strata.sources.logs import ALL_LOGS, FACT_LOGS, read_log, read_logs
 
 # Day read by the single-day read job unless told otherwise.
 READ_DAY = "20261111"
@@ -86,6 +88,13 @@ def log_quality_report(spark: SparkSession, log_dir: str) -> DataFrame:
     return quality_report(read_logs(spark, log_dir))
 
 
+def load_day_lines(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Lines filed under each load day of the fact logs, from the index of landed files."""
+    index = LogDays(spark, log_dir, fresh_dir(spark, "log-days"))
+    index.refresh()
+    return index.lines()
+
+
 def repeated_payment_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     """Payment lines delivered more than once on a load day (kept everywhere else)."""
     spec = SPEC_BY_TARGET["payments"]
@@ -127,6 +136,9 @@ _ALL_LINES = " UNION ALL ".join(
 _FLAGGED = (
     f"SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS valid FROM ({_ALL_LINES})"
 )
+LOAD_DAY_LINES_SQL = " UNION ALL ".join(
+    f"SELECT '{log}' AS log, log_day, count(*) AS lines FROM {log} GROUP BY log_day" for log in FACT_LOGS
+)
 INVALID_LINES_SQL = f"SELECT log, line_no, log_day, line FROM ({_FLAGGED}) WHERE NOT valid"
 LOG_QUALITY_SQL = f"""
 WITH f AS ({_FLAGGED}),

@@ -13,6 +13,7 @@ from strata.operators import profile as P
 from strata.operators.cleanse import PAYMENTS, SPEC_BY_TARGET, cleanse
 from strata.plans import expected_sql as sql
 from strata.plans.sources import cleansed, scratch_warehouse, wide
+from strata.sources.colocated import colocate
 from strata.sources.logs import read_log
 
 
@@ -55,6 +56,14 @@ def member_wide_zero_filled(spark: SparkSession, log_dir: str) -> DataFrame:
     return wide(spark, log_dir, zero_filled=True)
 
 
+def member_wide_colocated(spark: SparkSession, log_dir: str, zero_filled: bool = False, buckets: int = 16) -> DataFrame:
+    """The wide table from profiles, sign-ups and payments that are reduced to one row per member and
+    stored by member first: its joins by member, and any later ones with it, need no shuffle."""
+    facts = [cleansed(spark, log_dir, name) for name in ("members", "registrations", "payments", "tiers")]
+    sides = [colocate(side, P.MEMBER_KEY, buckets) for side in P.member_sides(*facts)]
+    return P.join_member_sides(*sides, *[cleansed(spark, log_dir, name) for name in ("ads", "sites", "tiers")], zero_filled)
+
+
 def members_without_registration(spark: SparkSession, log_dir: str) -> DataFrame:
     """Members with a profile but no sign-up on the same website."""
     return P.members_without_registration(cleansed(spark, log_dir, "members"), cleansed(spark, log_dir, "registrations"))

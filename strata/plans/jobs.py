@@ -27,6 +27,7 @@ from strata.operators.profile import WIDE_COLUMNS, member_wide
 from strata.plans.marts import publish_from_wide
 from strata.plans.warehouse import Warehouse, top_payer_schema
 from strata.session import ensure_checkpoint_dir, run_together
+from strata.sources.log_days import LogDays
 from strata.sources.logs import FACT_LOGS, read_log, read_logs
 from strata.sources.tables import of_websites, read_partitioned, write_partitions
 
@@ -40,24 +41,30 @@ def _cleansed_tables(wh: Warehouse, names: Iterable[str] = WIDE_INPUTS) -> dict[
     return {n: wh.read_cleansed(n) for n in names}
 
 
-def cleanse_day(wh: Warehouse, log_dir: str, day: str) -> DataFrame:
+def cleanse_day(wh: Warehouse, log_dir: str, day: str, index: LogDays | None = None) -> DataFrame:
     """Load one day of the eight raw logs into the cleansed layer.
 
     Fact lines filed under `day` replace all that an earlier load of the day left; dimension
     snapshots replace their websites; invalid lines go to the quarantine. Masking happens in
     the same projection that extracts the fields, before anything is written. Returns one
     row per written (target, time, website) partition with its row count after the run.
+    With an `index` of the logs' load days, only files that hold lines of `day` are opened.
     """
     spark = wh.spark
+    if index is not None:
+        index.refresh()
+
+    def lines_of(spec):
+        if index is not None and spec.is_fact:
+            return index.read(spec.log, day)
+        return read_log(spark, log_dir, spec.log, day if spec.is_fact else None)
 
     def load(spec):
-        lines = read_log(spark, log_dir, spec.log, day if spec.is_fact else None)
+        lines = lines_of(spec)
         return lambda: wh.write_cleansed(spec.target, cleanse(lines, spec), day=day)
 
     def quarantine():
-        parts = [
-            read_log(spark, log_dir, s.log, day if s.is_fact else None).withColumn("log", F.lit(s.log)) for s in SPECS
-        ]
+        parts = [lines_of(s).withColumn("log", F.lit(s.log)) for s in SPECS]
         lines = parts[0]
         for p in parts[1:]:
             lines = lines.unionByName(p)
@@ -127,10 +134,10 @@ def publish_marts(wh: Warehouse) -> DataFrame:
     return publish_from_wide(wh)
 
 
-def daily_run(wh: Warehouse, log_dir: str, day: str) -> DataFrame:
+def daily_run(wh: Warehouse, log_dir: str, day: str, index: LogDays | None = None) -> DataFrame:
     """One day end to end: cleanse, integrate, publish. A failing layer raises and stops the
-    later ones. Returns the top-payer mart read back."""
-    cleanse_day(wh, log_dir, day)
+    later ones. `index` as in `cleanse_day`. Returns the top-payer mart read back."""
+    cleanse_day(wh, log_dir, day, index)
     integrate_day(wh, day)
     publish_marts(wh)
     return wh.read_mart("topmemberpay", top_payer_schema())

@@ -1,8 +1,10 @@
 """Physical plans: no Python evaluation, scans read only needed columns, day filters prune."""
 
 import pytest
+from helpers import rows
 
 from strata.plans import cleansed, history, integrated, marts, reports, steps
+from strata.plans.sources import wide
 
 JOBS = [
     integrated.member_wide_zero_filled,
@@ -41,7 +43,15 @@ def test_day_filter_reaches_the_raw_scan(spark, small_dir):
 
 
 def test_member_keyed_joins_are_not_broadcast(spark, small_dir):
-    from strata.plans.sources import wide
-
     plan = _plan(wide(spark, small_dir))
     assert plan.count("SortMergeJoin") == 2
+
+
+@pytest.mark.parametrize("zero_filled", [False, True])
+def test_colocated_members_join_without_a_shuffle(spark, odd_dir, zero_filled):
+    found = integrated.member_wide_colocated(spark, odd_dir, zero_filled, buckets=5)
+    plan = _plan(found)
+    assert plan.count("SortMergeJoin") == 2 and "hashpartitioning(uid" not in plan
+    below = plan[plan.index("SortMergeJoin") :].split("BroadcastExchange")[0]
+    assert "Exchange" not in below
+    assert found.count() > 0 and rows(found) == rows(wide(spark, odd_dir, zero_filled))

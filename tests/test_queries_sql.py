@@ -34,6 +34,7 @@ PAIRS = {
     "invalid_log_lines": (cleansed.invalid_log_lines, cleansed.INVALID_LINES_SQL),
     "log_quality_report": (cleansed.log_quality_report, cleansed.LOG_QUALITY_SQL),
     "repeated_payment_lines": (cleansed.repeated_payment_lines, cleansed.REPEATED_PAYMENT_LINES_SQL),
+    "load_day_lines": (cleansed.load_day_lines, cleansed.LOAD_DAY_LINES_SQL),
     "read_day_payments": (cleansed.read_day_payments, cleansed.DAY_PAYMENTS_SQL),
     "compact_partitions": (cleansed.compact_partitions, cleansed.CLEAN_PAYMENTS_SQL),
     "latest_member_profile": (integrated.latest_member_profile, integrated.LATEST_MEMBER_PROFILE_SQL),
@@ -43,6 +44,7 @@ PAIRS = {
     "member_vip_bounds": (integrated.member_vip_bounds, integrated.MEMBER_VIP_BOUNDS_SQL),
     "member_wide": (integrated.member_wide, integrated.MEMBER_WIDE_SQL),
     "member_wide_zero_filled": (integrated.member_wide_zero_filled, integrated.MEMBER_WIDE_ZERO_FILLED_SQL),
+    "member_wide_colocated": (integrated.member_wide_colocated, integrated.MEMBER_WIDE_SQL),
     "members_without_registration": (integrated.members_without_registration, integrated.MEMBERS_WITHOUT_REGISTRATION_SQL),
     "orphan_payments": (integrated.orphan_payments, integrated.ORPHAN_PAYMENTS_SQL),
     "conflicting_profiles": (integrated.conflicting_profiles, integrated.CONFLICTING_PROFILES_SQL),
