@@ -120,7 +120,9 @@ def close_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
         (F.col("bit") == F.col("_bit")) & (F.col("rest") == F.col("_rest")) & (F.col("fingerprint") != F.col("least"))
         & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("least"))) <= distance)
     )
-    stars = signed.join(least, near).select(F.col("fingerprint").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
+    # Signatures are 64 times the fingerprints that the planner judges a side's size by, so each
+    # join says that both sides are large: neither may be gathered in one place for a broadcast.
+    stars = signed.join(least.hint("merge"), near).select(F.col("fingerprint").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
     joined = connected_components(stars)
     labelled = signatures(
         distinct.join(joined, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("label")).checkpoint()
@@ -133,7 +135,7 @@ def close_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
         & (F.col("label_a") != F.col("label_b")) & (F.bit_count(differ) <= distance)
         & (_meeting_place(differ, segments) == F.col("bit"))
     )
-    return connected_components(stars.unionAll(left.join(right, found).select("a", "b")))
+    return connected_components(stars.unionAll(left.join(right.hint("merge"), found).select("a", "b")))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
