@@ -24,3 +24,12 @@ def test_signatures_of_different_fingerprints_are_not_gathered(spark):
         found = simhash.close_fingerprints(pairs).groupBy("component").count().collect()
     assert len(found) == 3000
     assert {row["count"] for row in found} == {2}
+
+
+def test_documents_are_dropped_without_gathering_signatures(spark):
+    # Made-up texts: every one stands twice, and no two others are alike.
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(11)), lambda i: F.hex(F.xxhash64(F.floor(F.col("doc_id") / 2), i))), " ")
+    docs = spark.range(0, 12000, 1, 4).select(F.col("id").alias("doc_id")).withColumn("text", text)
+    with small_broadcasts(spark):
+        kept = simhash.drop_near_duplicates(docs).select("doc_id").collect()
+    assert sorted(row["doc_id"] for row in kept) == list(range(0, 12000, 2))
