@@ -15,7 +15,8 @@ def test_loads_scan_little_per_task(spark, small_dir, monkeypatch):
     monkeypatch.setattr(jobs, "member_wide", noted)
     wh = scratch_warehouse(spark, "scan-size")
     jobs.bulk_load(wh, small_dir)
-    assert sizes == ["32m"]
+    jobs.integrate_day(wh, "20261121")
+    assert sizes == ["32m", "32m"]
     assert spark.conf.get(SCAN_SIZE, None) is None
 
 
