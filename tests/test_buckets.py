@@ -84,3 +84,18 @@ def test_a_failed_or_rival_write_changes_nothing(spark, tmp_path):
         rival.replace(first)
     kept = rows(BucketedTable(spark, str(tmp_path / "t"), HISTORY_SCHEMA).read())
     assert kept == rows(own.read()) and 0 < len(kept) < 20
+
+
+def test_a_small_day_is_merged_by_few_tasks(spark, tmp_path, monkeypatch):
+    parts, merge = [], H.merge_day
+
+    def noted(history, increment, day):
+        parts.append(increment.rdd.getNumPartitions())
+        return merge(history, increment, day)
+
+    monkeypatch.setattr(H, "merge_day", noted)
+    t = example.build(spark)
+    wh = Warehouse(spark, str(tmp_path / "wh"), member_buckets=2)
+    jobs.merge_into_history(wh, H.daily_increment(t["payments"], t["tiers"], example.D1), example.D1)
+    assert parts == [1]
+    assert wh.history.read().count() == 3
