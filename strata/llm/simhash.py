@@ -120,12 +120,13 @@ def close_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
         (F.col("bit") == F.col("_bit")) & (F.col("rest") == F.col("_rest")) & (F.col("fingerprint") != F.col("least"))
         & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("least"))) <= distance)
     )
-    # Signatures are 64 times the fingerprints that the planner judges a side's size by, so each
-    # join says that both sides are large: neither may be gathered in one place for a broadcast.
+    # Signatures are 64 times the fingerprints that the planner judges a side's size by, and all other
+    # sides have a row for each fingerprint or document. So each join here and below says that both
+    # sides are large: neither may be gathered in one place for a broadcast.
     stars = signed.join(least.hint("merge"), near).select(F.col("fingerprint").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
     joined = connected_components(stars)
     labelled = signatures(
-        distinct.join(joined, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("label")).checkpoint()
+        distinct.join(joined.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("label")).checkpoint()
     )
     left = labelled.toDF("bit", "rest", "a", "label_a")
     right = labelled.toDF("_bit", "_rest", "b", "label_b")
@@ -148,11 +149,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
     linked = close_fingerprints(prints.select("fingerprint"), distance)
-    grouped = prints.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+    grouped = prints.join(linked.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         *prints.columns, F.coalesce("component", "fingerprint").alias("group")
     )
     least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "group").select(*prints.columns, "group", "component_id")
+    return grouped.join(least.hint("merge"), "group").select(*prints.columns, "group", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,5 +169,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, i
     # One key for the join and the window, so that the texts are shuffled once; in a struct, NULL equals NULL.
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash")).alias("key"))
     once = Window.partitionBy("chosen").orderBy(F.lit(1))
-    kept = rows.join(chosen, F.col("key") == F.col("chosen"))
+    kept = rows.join(chosen.hint("merge"), F.col("key") == F.col("chosen"))
     return kept.withColumn("n", F.row_number().over(once)).where(F.col("n") == 1).select("row.*")

@@ -5,8 +5,9 @@ that grows with the logarithm of the longest chain: in a large-star round every
 greater neighbours to the smallest node it knows; in a small-star round every node points
 itself and its smaller neighbours there. When nothing changes, each component is one star
 around its smallest node. Minima are grouped aggregates (combined before the shuffle), and the
-joins are plain equality joins that adaptive execution can split, so a node with a large share
-of all edges is no single hot task. Each round is checkpointed to the shared folder.
+joins are equality joins that adaptive execution can split, so a node with a large share of all
+edges is no single hot task. They merge sorted rows: a broadcast would gather a table of nodes on
+Spark's driver in every round. Each round is checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from strata.session import ensure_checkpoint_dir
 def _hook(pairs: DataFrame) -> DataFrame:
     """Each (u, v) with m, the smaller of u and the least v that stands with u."""
     least = pairs.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("_u"), F.least("u", "m").alias("m"))
-    return pairs.join(least, F.col("u") == F.col("_u")).select("u", "v", "m")
+    return pairs.join(least.hint("merge"), F.col("u") == F.col("_u")).select("u", "v", "m")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -33,3 +33,15 @@ def test_documents_are_dropped_without_gathering_signatures(spark):
     with small_broadcasts(spark):
         kept = simhash.drop_near_duplicates(docs).select("doc_id").collect()
     assert sorted(row["doc_id"] for row in kept) == list(range(0, 12000, 2))
+
+
+def test_no_table_of_documents_is_gathered(spark):
+    # Made-up texts in pairs. Even these few rows are too many for the limit, so any broadcast fails.
+    text = F.concat_ws(" ", *[F.hex(F.xxhash64(F.floor(F.col("doc_id") / 2), F.lit(i))) for i in range(12)])
+    docs = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id")).withColumn("text", text)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        kept = simhash.drop_near_duplicates(docs).select("doc_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted(row["doc_id"] for row in kept) == list(range(0, 400, 2))
