@@ -37,6 +37,21 @@ def test_history_equals_one_pass_after_restarts_and_late_lines(spark, tmp_path):
         assert want and rows(table.read(), *HISTORY_SCHEMA.names) == want
 
 
+def test_states_are_fewer_than_members(spark, tmp_path):
+    tiers, landing, seen = example.build(spark)["tiers"], str(tmp_path / "landing"), None
+    for day in ("20240102", "20240101"):
+        # Made-up payments: the later run has some of the first one's members and some new ones.
+        paid = ['{"uid":%d,"paymoney":"%d","vip_id":1,"dn":"webA"}' % (uid, uid) for uid in range(int(day[-1]) * 20, 90)]
+        landed = log_lines(spark, paid, day=day)
+        landed.coalesce(1).write.mode("append").parquet(landing)
+        seen = landed if seen is None else seen.union(landed)
+        table = BucketedTable(spark, str(tmp_path / "history"), HISTORY_SCHEMA, buckets=4)
+        query = V.member_history_stream(log_stream(spark, landing), tiers, table, str(tmp_path / "checkpoint"), groups=5)
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 5
+        want = rows(build_history(cleanse(seen, PAYMENTS), tiers), *HISTORY_SCHEMA.names)
+        assert len(want) >= 50 and rows(table.read(), *HISTORY_SCHEMA.names) == want
+
+
 def test_a_late_day_changes_only_its_neighbour_and_later_totals():
     one, two = Decimal(1), Decimal(2)
     before = V.add_payments({}, [("d1", one, "V1"), ("d2", one, None), ("d5", one, "V2"), ("d5", None, "V1")])
